@@ -1,0 +1,3 @@
+"""DuckDB SQL stating what several queries return, over the landed tables as views."""
+
+ORACLES: dict[str, str] = {}
