@@ -93,19 +93,23 @@ def label_outlier_trim(panel: DataFrame, label: str = LABEL, n_sd: float = 3.0,
             .filter(F.abs(F.col(label)) < n_sd * F.col("_sd")).drop("_sd"))
 
 
-def model_panels(panel: DataFrame, split_date="2020-01-01", factors=FACTOR_COLUMNS):
+def model_panels(panel: DataFrame, split_date="2020-01-01", factors=FACTOR_COLUMNS, persist=None):
     """Research profiles from the factor panel: (prepared, train_panel, test_panel, bounds).
 
     prepared: labelled rows 2015-2025 with non-finite values nulled, per-date winsorised and
     imputed, and the missing-share screen.  train_panel: training rows after the label trim, a
     second per-date clip and complete cases.  test_panel: test rows after the label trim, the
     pooled training clip bounds and complete cases.  bounds: (factor, q01, q99).
+
+    `persist` (DataFrame -> DataFrame) materialises the prepared and training panels before the
+    pooled bounds are fitted, so the bound passes start from stored tables.
     """
-    prepared = missing_share_filter(
-        winsorize_impute(finite_or_null(model_dataset(panel, factors), factors), factors), factors)
+    keep = persist or (lambda d: d)
+    prepared = keep(missing_share_filter(
+        winsorize_impute(finite_or_null(model_dataset(panel, factors), factors), factors), factors))
     split = label_outlier_trim(time_split(prepared, split_date))
-    train = complete_cases(winsorize_by_date(split.filter(F.col("split") == "train"), factors),
-                           [LABEL, *factors])
+    train = keep(complete_cases(winsorize_by_date(split.filter(F.col("split") == "train"), factors),
+                                [LABEL, *factors]))
     bounds = clip_bounds_fit(train, factors)
     test = complete_cases(clip_bounds_apply(split.filter(F.col("split") == "test"), bounds, factors),
                           [LABEL, *factors])

@@ -29,9 +29,7 @@ class Research:
 
 def model_inputs(fp: DataFrame, split_date="2020-01-01"):
     """Prepared, train and test panels (checkpointed) and the pooled clip bounds."""
-    prepared, train, test, bounds = model_panels(fp, split_date)
-    prepared = materialize(prepared)
-    train = materialize(train)
+    prepared, train, test, bounds = model_panels(fp, split_date, persist=materialize)
     b = bounds_dict(bounds)
     test = materialize(test)
     return prepared, train, test, b

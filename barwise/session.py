@@ -43,13 +43,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/barwise/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a wide intermediate with a reliable checkpoint.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut the lineage of an intermediate by writing it as Parquet to the shared folder.
 
-    The checkpoint lands in the shared checkpoint folder, so a lost executor does not force the
-    whole factor plan to be recomputed, and later plans start from a short lineage.
+    The plan runs once (a reliable `checkpoint()` would run it twice unless cached), a lost
+    executor does not force the upstream plan to be recomputed, and later plans start from a
+    short lineage with Parquet pushdown and pruning.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/barwise/stages/{name}-{uuid.uuid4().hex}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
