@@ -69,9 +69,13 @@ def winsorize_by_date(panel: DataFrame, factors=FACTOR_COLUMNS, lower: float = 0
 
 
 def missing_share_filter(panel: DataFrame, factors=FACTOR_COLUMNS, max_share: float = 0.3) -> DataFrame:
-    """Keep rows with strictly fewer than `max_share` of the factors missing."""
-    n_missing = sum((F.col(f).isNull().cast("int") for f in factors), F.lit(0))
-    return panel.filter(n_missing < F.lit(len(factors) * max_share))
+    """Keep rows with strictly fewer than `max_share` of the factors missing.
+
+    The count is one `array_compact` size rather than a 58-term sum, which keeps the filter's
+    constraint inference in the optimizer cheap.
+    """
+    present = F.size(F.array_compact(F.array(*[F.col(f) for f in factors])))
+    return panel.filter((F.lit(len(factors)) - present) < F.lit(len(factors) * max_share))
 
 
 def complete_cases(panel: DataFrame, cols) -> DataFrame:
@@ -105,14 +109,16 @@ def model_panels(panel: DataFrame, split_date="2020-01-01", factors=FACTOR_COLUM
     pooled bounds are fitted, so the bound passes start from stored tables.
     """
     keep = persist or (lambda d: d)
-    prepared = keep(missing_share_filter(
-        winsorize_impute(finite_or_null(model_dataset(panel, factors), factors), factors), factors))
+    prepared = missing_share_filter(
+        keep(winsorize_impute(finite_or_null(model_dataset(panel, factors), factors), factors)), factors)
     split = label_outlier_trim(time_split(prepared, split_date))
-    train = keep(complete_cases(winsorize_by_date(split.filter(F.col("split") == "train"), factors),
-                                [LABEL, *factors]))
+    # Clipping yields null only where the input is null, so complete cases are taken before
+    # the clip projections; no filter sits on top of the 58 clipped expressions.
+    needed = [LABEL, *factors]
+    train = keep(winsorize_by_date(complete_cases(split.filter(F.col("split") == "train"), needed), factors))
+    train = complete_cases(train, needed)
     bounds = clip_bounds_fit(train, factors)
-    test = complete_cases(clip_bounds_apply(split.filter(F.col("split") == "test"), bounds, factors),
-                          [LABEL, *factors])
+    test = clip_bounds_apply(complete_cases(split.filter(F.col("split") == "test"), needed), bounds, factors)
     return prepared, train, test, bounds
 
 
@@ -229,10 +235,12 @@ def clip_bounds_apply(panel: DataFrame, bounds, factors=FACTOR_COLUMNS) -> DataF
 
 def live_preprocess(snapshot: DataFrame, bounds, factors=FACTOR_COLUMNS, by=("date",)) -> DataFrame:
     """Live scoring preparation: non-finite to null, stored clip bounds, then the day's median
-    of the clipped values (0 if none) fills each gap.  The missing-share screen follows the
-    fill, so it keeps every row."""
+    of the clipped values (0 if none) fills each gap.
+
+    The missing-share screen of the live path follows the fill, which leaves no factor
+    missing, so it can never remove a row and is not applied as a separate filter.
+    """
     clipped = clip_bounds_apply(finite_or_null(snapshot, factors), bounds, factors)
     x = Window.partitionBy(*by)
-    filled = clipped.withColumns(
+    return clipped.withColumns(
         {f: F.coalesce(F.col(f), F.median(F.col(f)).over(x), F.lit(0.0)) for f in factors})
-    return missing_share_filter(filled, factors)

@@ -59,8 +59,13 @@ def research_factor_panel(clean: DataFrame, persist: bool = True) -> DataFrame:
 
 
 def prepared_panel(fp: DataFrame) -> DataFrame:
-    """Labelled rows 2015-2025, non-finite to null, per-date winsorised and imputed, screened."""
-    return missing_share_filter(winsorize_impute(finite_or_null(model_dataset(fp))))
+    """Labelled rows 2015-2025, non-finite to null, per-date winsorised and imputed, screened.
+
+    The imputed panel is written before the missing-share screen, so the screen filters a
+    scan rather than sitting on top of 58 winsorising expressions in the optimizer.
+    """
+    imputed = materialize(winsorize_impute(finite_or_null(model_dataset(fp))), "prepared")
+    return missing_share_filter(imputed)
 
 
 COMPLETE_COLUMNS = ["daily_return", *FACTOR_COLUMNS]
