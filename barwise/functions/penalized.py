@@ -94,6 +94,9 @@ def coordinate_descent(gram: np.ndarray, g: np.ndarray, lam: float, alpha: float
     if alpha == 0.0:
         return np.linalg.solve(gram + lam * np.eye(p), g)
     b = np.zeros(p) if b0 is None else b0.copy()
+    exact = feature_sign_search(gram, g, lam * alpha, lam * (1.0 - alpha), b, tol)
+    if exact is not None:
+        return exact
     q = gram @ b
     l1 = lam * alpha
     den = 1.0 + lam * (1.0 - alpha)
@@ -124,6 +127,52 @@ def coordinate_descent(gram: np.ndarray, g: np.ndarray, lam: float, alpha: float
     return _polish(gram, g, lam, alpha, b)
 
 
+def feature_sign_search(gram, g, l1, l2, b0, tol=1e-12, max_iter: int = 2000):
+    """Exact active-set solver for 1/2 b'Gb - g'b + l2/2 |b|^2 + l1 |b|_1.
+
+    Guess signs on an active set, solve the stationarity equations there exactly, and step
+    back to the first sign change when the solution crosses zero; add the inactive coordinate
+    with the largest violation when the active set is optimal.  Finite and warm-startable;
+    returns None if it did not converge (the caller then falls back to coordinate descent).
+    """
+    p = g.size
+    b = b0.copy()
+    s = np.sign(b)
+    eye = np.eye(p)
+    for _ in range(max_iter):
+        grad = g - gram @ b - l2 * b
+        act = s != 0
+        on_act = np.abs(grad[act] - l1 * s[act]).max(initial=0.0)
+        off = np.where(act, 0.0, np.abs(grad) - l1)
+        if on_act <= tol:
+            j = int(np.argmax(off))
+            if off[j] <= tol:
+                return b
+            s[j] = np.sign(grad[j])
+            act = s != 0
+        idx = np.flatnonzero(act)
+        m = gram[np.ix_(idx, idx)] + l2 * eye[: idx.size, : idx.size]
+        sol = np.linalg.lstsq(m, g[idx] - l1 * s[idx], rcond=None)[0]
+        cur = b[idx]
+        if np.all(np.sign(sol) == s[idx]):
+            b[idx] = sol
+            continue
+        # Walk from the current point toward the solution; stop at the first zero crossing.
+        d = sol - cur
+        best_t, best_k = 1.0, None
+        for k in range(idx.size):
+            if d[k] != 0 and np.sign(sol[k]) != s[idx[k]]:
+                t = -cur[k] / d[k] if cur[k] != 0 else 0.0
+                if 0.0 <= t < best_t:
+                    best_t, best_k = t, k
+        new = cur + best_t * d
+        if best_k is not None:
+            new[best_k] = 0.0
+        b[idx] = new
+        s[idx] = np.sign(new)
+    return None
+
+
 def _polish(gram, g, lam, alpha, b):
     """Solve the stationarity equations exactly on the active set when signs are consistent."""
     act = np.flatnonzero(b)
