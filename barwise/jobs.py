@@ -35,7 +35,14 @@ from barwise.operators.screens import liquid_filter as _liquid, liquid_filter_li
 from barwise.plans import backtest as BT
 from barwise.plans import daily as D
 from barwise.plans import live as L
-from barwise.plans.panels import COMPLETE_COLUMNS, Inputs, history_panel, prepared_panel, research_factor_panel
+from barwise.plans.panels import (
+    COMPLETE_COLUMNS,
+    MOMENTUM_FACTORS,
+    Inputs,
+    history_panel,
+    prepared_panel,
+    research_factor_panel,
+)
 from barwise.plans.research import model_inputs, train_models, write_research
 from barwise.schema import FACTOR_COLUMNS, LABEL
 from barwise.session import materialize, run_dir
@@ -261,25 +268,28 @@ def weights_with_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- preparation
 
-def _panels(spark, data_dir):
+def _panels(spark, data_dir, factors=FACTOR_COLUMNS):
     clean = _clean(spark, data_dir)
-    fp = research_factor_panel(clean)
+    fp = research_factor_panel(clean, factors=factors)
     return clean, fp
 
 
+# The prepared row set and each factor's preparation do not depend on the other factors, so the
+# queries below that report rows or one factor run on a one-factor panel with the same result.
+
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, fp = _panels(spark, data_dir)
-    return _split(prepared_panel(fp), SPLIT_DATE).select(*KEYS, "split")
+    _, fp = _panels(spark, data_dir, MOMENTUM_FACTORS)
+    return _split(prepared_panel(fp, MOMENTUM_FACTORS), SPLIT_DATE).select(*KEYS, "split")
 
 
 def label_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, fp = _panels(spark, data_dir)
-    return _trim(_split(prepared_panel(fp), SPLIT_DATE)).select(*KEYS, "split", LABEL)
+    _, fp = _panels(spark, data_dir, MOMENTUM_FACTORS)
+    return _trim(_split(prepared_panel(fp, MOMENTUM_FACTORS), SPLIT_DATE)).select(*KEYS, "split", LABEL)
 
 
-def _train(spark, data_dir):
-    _, fp = _panels(spark, data_dir)
-    return model_inputs(fp, SPLIT_DATE)
+def _train(spark, data_dir, factors=FACTOR_COLUMNS):
+    _, fp = _panels(spark, data_dir, factors)
+    return model_inputs(fp, SPLIT_DATE, factors)
 
 
 def clip_bounds_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,9 +388,10 @@ def factor_research_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.model_selection(M.ensemble_blend(r.test, r.fits, r.weights))
 
 
-def _history(spark, data_dir):
-    clean, fp = _panels(spark, data_dir)
-    return clean, materialize(history_panel(prepared_panel(fp), clean, HISTORY_START))
+def _history(spark, data_dir, factors=FACTOR_COLUMNS):
+    clean = _clean(spark, data_dir)
+    fp = research_factor_panel(clean, factors=factors)
+    return clean, materialize(history_panel(prepared_panel(fp, factors), clean, HISTORY_START), "history")
 
 
 def ensemble_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,7 +402,7 @@ def ensemble_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _test_momentum(spark, data_dir):
-    _, _, test, _ = _train(spark, data_dir)
+    _, _, test, _ = _train(spark, data_dir, MOMENTUM_FACTORS)
     return test.withColumn("score", F.col("tech_mom_21d"))
 
 
@@ -410,7 +421,7 @@ def long_short_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- the book
 
 def _momentum_setup(spark, data_dir):
-    _, hist = _history(spark, data_dir)
+    _, hist = _history(spark, data_dir, MOMENTUM_FACTORS)
     return BT.book_setup(hist, "tech_mom_21d", H, MIN_NAMES)
 
 

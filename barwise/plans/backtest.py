@@ -17,7 +17,7 @@ from barwise.operators.portfolio import (
     slice_schedule,
     weight_labels,
 )
-from barwise.plans.panels import COMPLETE_COLUMNS
+from barwise.plans.panels import complete_columns
 from barwise.session import materialize
 
 
@@ -29,15 +29,17 @@ class BookSetup:
 
 
 def book_setup(history: DataFrame, score: DataFrame | str = "tech_mom_21d", h: int = 21,
-               min_names: int = 20) -> BookSetup:
+               min_names: int = 20, factors=None) -> BookSetup:
     """Sessions, gates and the new positions of each active session.
 
     `score` names a panel column, or is a (ticker, date, score) DataFrame joined onto the
     complete rows (as a model's predictions are).
     """
-    gates = session_gates(history, min_names, COMPLETE_COLUMNS)
+    factors = [c for c in history.columns if c.startswith("tech_")] if factors is None else factors
+    needed = complete_columns(factors)
+    gates = session_gates(history, min_names, needed)
     schedule = materialize(slice_schedule(gates, h))
-    complete = history.dropna(subset=COMPLETE_COLUMNS)
+    complete = history.dropna(subset=needed)
     if isinstance(score, str):
         complete = complete.withColumn("score", F.col(score))
     else:

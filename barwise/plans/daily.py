@@ -193,7 +193,7 @@ def daily_update(spark: SparkSession, inputs, root: str, target_date, as_of, h:
     """
     from barwise.operators.preprocess import bounds_dict, model_panels
     from barwise.operators.reports import history_append
-    from barwise.plans.panels import history_panel, prepared_panel, research_factor_panel
+    from barwise.plans.panels import MOMENTUM_FACTORS, history_panel, prepared_panel, research_factor_panel
     from barwise.sources.export import export_validation_parquet, export_weights_csv
     from barwise.operators.returns import weights_with_returns
 
@@ -213,7 +213,7 @@ def daily_update(spark: SparkSession, inputs, root: str, target_date, as_of, h:
         bounds = bounds_dict(bounds_df)
         state, version = load_latest_state(spark, state_root)
         if state is None:
-            hist = materialize(history_panel(prepared_panel(fp), base_clean, history_start))
+            hist = materialize(history_panel(prepared_panel(fp, MOMENTUM_FACTORS), base_clean, history_start))
             book = BT.run_history_book(BT.book_setup(hist, "tech_mom_21d", h, min_names), h)
             history = materialize(book.results)
             write_baseline(spark, final_state(book, h), history, state_root)
@@ -223,7 +223,6 @@ def daily_update(spark: SparkSession, inputs, root: str, target_date, as_of, h:
         gate = Q.update_gate(history, target_date).first()
         steps.append(("gate", True, f"{gate['action']} ({gate['days_behind']} days behind)"))
         if gate["action"] == "export_only":
-            weights = spark.read.parquet(f"{state_root}/v{version}/state/slice_holdings").limit(0)
             steps.append(("extend", True, "already current; history untouched"))
         else:
             ext = extend_book(spark, clean, state, bounds, target_date, "adjusted", f"{root}/extension",

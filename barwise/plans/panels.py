@@ -21,7 +21,7 @@ from barwise.operators.preprocess import (
 )
 from barwise.operators.returns import attach_returns, daily_returns
 from barwise.operators.screens import liquid_filter
-from barwise.schema import FACTOR_COLUMNS
+from barwise.schema import FACTOR_COLUMNS, LABEL
 from barwise.session import materialize
 from barwise.sources.bars import bars_clean, read_bar_feed
 from barwise.sources.universe import universe_load
@@ -52,24 +52,38 @@ class Inputs:
         return bars_clean(self.bar_reloads, self.universe(), start_date, end_date)
 
 
-def research_factor_panel(clean: DataFrame, persist: bool = True) -> DataFrame:
-    """Factors and the 21-row label over the liquid panel, checkpointed."""
-    fp = factor_panel(liquid_filter(clean))
-    return materialize(fp) if persist else fp
+def research_factor_panel(clean: DataFrame, persist: bool = True, factors=FACTOR_COLUMNS) -> DataFrame:
+    """Factors and the 21-row label over the liquid panel, written to the shared folder.
+
+    `factors` selects the factor columns kept; the optimizer prunes the window expressions of
+    the others, so a job that needs one factor does not pay for 58.
+    """
+    fp = factor_panel(liquid_filter(clean)).select("ticker", "date", "close", LABEL, *factors)
+    return materialize(fp, "factors") if persist else fp
 
 
-def prepared_panel(fp: DataFrame) -> DataFrame:
+def prepared_panel(fp: DataFrame, factors=FACTOR_COLUMNS) -> DataFrame:
     """Labelled rows 2015-2025, non-finite to null, per-date winsorised and imputed, screened.
 
     The imputed panel is written before the missing-share screen, so the screen filters a
     scan rather than sitting on top of 58 winsorising expressions in the optimizer.
     """
-    imputed = materialize(winsorize_impute(finite_or_null(model_dataset(fp))), "prepared")
-    return missing_share_filter(imputed)
+    imputed = materialize(winsorize_impute(finite_or_null(model_dataset(fp, factors), factors), factors),
+                          "prepared")
+    return missing_share_filter(imputed, factors)
 
 
 COMPLETE_COLUMNS = ["daily_return", *FACTOR_COLUMNS]
 
+# Factors a score-only book needs.  Each factor is winsorised and imputed on its own and every
+# factor is filled by the imputation, so a history row's completeness depends only on its label
+# and return: the narrow panel gives the same rows and scores as the full one.
+MOMENTUM_FACTORS = ["tech_mom_21d"]
+
+
+def complete_columns(factors=FACTOR_COLUMNS) -> list[str]:
+    return ["daily_return", *factors]
+
 
 def history_panel(prepared: DataFrame, clean: DataFrame, start="2021-01-01") -> DataFrame:
     """Prepared rows from `start` with each bar's daily return from the unscreened bars."""

@@ -27,9 +27,9 @@ class Research:
         return M.ensemble_fit(self.fits, self.weights)
 
 
-def model_inputs(fp: DataFrame, split_date="2020-01-01"):
-    """Prepared, train and test panels (checkpointed) and the pooled clip bounds."""
-    prepared, train, test, bounds = model_panels(fp, split_date, persist=materialize)
+def model_inputs(fp: DataFrame, split_date="2020-01-01", factors=FACTOR_COLUMNS):
+    """Prepared, train and test panels (written to the shared folder) and the pooled clip bounds."""
+    prepared, train, test, bounds = model_panels(fp, split_date, factors, persist=materialize)
     b = bounds_dict(bounds)
     test = materialize(test)
     return prepared, train, test, b

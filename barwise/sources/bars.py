@@ -9,6 +9,7 @@ from barwise.functions.columns import is_valid_number, norm_ticker
 from barwise.functions.sizing import broadcast_if_small
 from barwise.schema import BAR_COLUMNS, BAR_FEED_SCHEMA
 
+
 def read_bar_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read landed vendor files (Parquet, CSV or JSON) with the fixed bar schema."""
     reader = spark.read.schema(BAR_FEED_SCHEMA)
