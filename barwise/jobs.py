@@ -397,7 +397,7 @@ def _history(spark, data_dir, factors=FACTOR_COLUMNS):
 def ensemble_score(spark: SparkSession, data_dir: str) -> DataFrame:
     clean, fp = _panels(spark, data_dir)
     r = train_models(fp, SPLIT_DATE)
-    hist = history_panel(r.prepared, clean, HISTORY_START).dropna(subset=COMPLETE_COLUMNS)
+    hist = history_panel(r.prepared, clean, HISTORY_START).dropna(subset=FACTOR_COLUMNS)
     return M.ensemble_score(clip_bounds_apply(hist, r.bounds), r.ensemble())
 
 
