@@ -103,17 +103,16 @@ def time_series_factors(bars: DataFrame, by=("ticker",), keep=("close",)) -> Dat
     for n in VOLATILITY_WINDOWS:
         l2[f"tech_vol_{n}d"] = warm(n, F.stddev_samp(r).over(frame(-n, -1)))
     for n in VOLUME_MOMENTUM_WINDOWS:
-        a = F.avg(vol).over(frame(-n, -1))
-        b = F.avg(vol).over(frame(-2 * n, -n - 1))
-        l2[f"tech_vol_mom_{n}d"] = warm(n + 2, div(a, b) - 1)
+        # The earlier window [-2n, -n-1] is the recent window [-n, -1] lagged n rows (layer 3).
+        l2[f"_vma{n}"] = F.avg(vol).over(frame(-n, -1))
     for n in PRICE_VOLUME_CORR_WINDOWS:
         fr = frame(-n, -1)
         cov = F.covar_samp(close, vol).over(fr)
         sd = F.stddev_samp(close).over(fr) * F.stddev_samp(vol).over(fr)
         l2[f"tech_vol_price_corr_{n}d"] = warm(n, div(cov, sd))
-    for n in PRICE_MA_WINDOWS:
-        l2[f"tech_price_ma_{n}"] = warm(n, div(c1, F.avg(close).over(frame(-n - 1, -2))) - 1)
-    ma_lengths = sorted({n for pair in MA_CROSS_PAIRS for n in pair} | {12, 26})
+    # Moving averages of the previous n closes; the price-to-average frame [-n-1, -2] is the
+    # same average lagged one row (layer 3).
+    ma_lengths = sorted({n for pair in MA_CROSS_PAIRS for n in pair} | {12, 26} | set(PRICE_MA_WINDOWS))
     for n in ma_lengths:
         l2[f"_ma{n}"] = F.avg(close).over(frame(-n, -1))
     for n in RSI_WINDOWS:
@@ -136,7 +135,7 @@ def time_series_factors(bars: DataFrame, by=("ticker",), keep=("close",)) -> Dat
     l2["tech_macd"] = warm(26, F.col("_ma12") - F.col("_ma26"))
     # The MACD columns reference the layer-2 means, so they are resolved in a second step.
     macd_expr = l2.pop("tech_macd")
-    l2_df = l1.select(*keys, *carry, "_rn", *[e.alias(n) for n, e in l2.items()])
+    l2_df = l1.select(*keys, *carry, "_rn", "_c1", *[e.alias(n) for n, e in l2.items()])
     l2_df = l2_df.withColumn("tech_macd", macd_expr)
 
     # Layer 3: the MACD signal and the ratios and products of layer-2 factors.
@@ -146,6 +145,11 @@ def time_series_factors(bars: DataFrame, by=("ticker",), keep=("close",)) -> Dat
         "tech_macd_signal": signal,
         "tech_macd_histogram": col("tech_macd") - signal,
     }
+    for n in PRICE_MA_WINDOWS:
+        l3[f"tech_price_ma_{n}"] = warm(n, div(c1, F.lag(f"_ma{n}", 1).over(w)) - 1)
+    for n in VOLUME_MOMENTUM_WINDOWS:
+        earlier = F.lag(f"_vma{n}", n).over(w)
+        l3[f"tech_vol_mom_{n}d"] = warm(n + 2, div(col(f"_vma{n}"), earlier) - 1)
     for s, lng in VOLATILITY_RATIO_PAIRS:
         l3[f"tech_vol_ratio_{s}_{lng}"] = div(col(f"tech_vol_{s}d"), col(f"tech_vol_{lng}d"))
     for s, lng in MA_CROSS_PAIRS:
