@@ -277,7 +277,55 @@ dr AS (SELECT ticker, date, CASE WHEN lag(close) OVER w <> 0 THEN close / lag(cl
        FROM clean WINDOW w AS (PARTITION BY ticker ORDER BY date))""",
                            "SELECT l.ticker, l.date, l.close, dr.daily_return FROM liquid l LEFT JOIN dr USING (ticker, date)")
 
+# The history panel of the momentum book: labelled rows 2015-2025 of the liquid panel, with
+# tech_mom_21d clipped per date to its 2nd-98th percentiles and gaps filled with the date's
+# median when the date has more than five values (else filled with 0), from 2021-01-01, with
+# each row's return against the ticker's previous clean bar.
+HISTORY_CTES = FACTOR_CTES + """,
+labelled AS (
+  SELECT ticker, date, tech_mom_21d AS x,
+         CASE WHEN close <> 0 THEN lead(close, 21) OVER (PARTITION BY ticker ORDER BY date) / close - 1 END AS y
+  FROM ts),
+model AS (SELECT * FROM labelled WHERE y IS NOT NULL AND date BETWEEN DATE '2015-01-01' AND DATE '2025-12-31'),
+q AS (SELECT date, count(x) AS n, quantile_cont(x, 0.02) AS lo, quantile_cont(x, 0.5) AS med,
+             quantile_cont(x, 0.98) AS hi FROM model GROUP BY date),
+prepared AS (
+  SELECT m.ticker, m.date, m.y AS target_21d,
+         CASE WHEN q.n > 5 THEN (CASE WHEN m.x IS NULL THEN q.med ELSE greatest(least(m.x, q.hi), q.lo) END)
+              ELSE coalesce(m.x, 0.0) END AS tech_mom_21d
+  FROM model m JOIN q USING (date)),
+dr AS (SELECT ticker, date, CASE WHEN lag(close) OVER w <> 0 THEN close / lag(close) OVER w - 1 END AS daily_return
+       FROM clean WINDOW w AS (PARTITION BY ticker ORDER BY date)),
+hist AS (SELECT p.*, dr.daily_return FROM prepared p LEFT JOIN dr USING (ticker, date)
+         WHERE p.date >= DATE '2021-01-01'),
+gates AS (SELECT date, count(*) FILTER (WHERE daily_return IS NOT NULL AND tech_mom_21d IS NOT NULL)::BIGINT AS n_rows
+          FROM hist GROUP BY date),
+sched AS (SELECT date, n_rows, n_rows >= 20 AS active, row_number() OVER (ORDER BY date)::BIGINT AS session_idx
+          FROM gates),
+complete AS (SELECT h.* FROM hist h JOIN sched s USING (date)
+             WHERE s.active AND h.daily_return IS NOT NULL AND h.tech_mom_21d IS NOT NULL),
+dec AS (SELECT ticker, date, ntile(10) OVER (PARTITION BY date ORDER BY tech_mom_21d, ticker) AS decile FROM complete)"""
+
+SESSION_GATES_SQL = _with(HISTORY_CTES, "SELECT date, n_rows, active FROM sched")
+SLICE_SCHEDULE_SQL = _with(HISTORY_CTES, """SELECT date, session_idx, ((session_idx - 1) % 21 + 1)::INTEGER AS slice, active
+FROM sched""")
+SLICE_POSITIONS_SQL = _with(HISTORY_CTES, """SELECT date, ticker,
+  CASE WHEN decile = 10 THEN 0.5 / count(*) OVER (PARTITION BY date, decile)
+       ELSE -0.5 / count(*) OVER (PARTITION BY date, decile) END AS weight
+FROM dec WHERE decile IN (1, 10)""")
+TIME_SPLIT_SQL = _with(HISTORY_CTES, """SELECT ticker, date, CASE WHEN date < DATE '2020-01-01' THEN 'train' ELSE 'test' END AS split
+FROM prepared""")
+LABEL_OUTLIER_TRIM_SQL = _with(HISTORY_CTES + """,
+sp AS (SELECT ticker, date, target_21d, CASE WHEN date < DATE '2020-01-01' THEN 'train' ELSE 'test' END AS split
+       FROM prepared)""", """SELECT ticker, date, split, target_21d FROM sp
+WHERE abs(target_21d) < 3 * (SELECT stddev_samp(target_21d) FROM sp s2 WHERE s2.split = sp.split)""")
+
 ORACLES: dict[str, str] = {
+    "session_gates": SESSION_GATES_SQL,
+    "slice_schedule": SLICE_SCHEDULE_SQL,
+    "slice_positions": SLICE_POSITIONS_SQL,
+    "time_split": TIME_SPLIT_SQL,
+    "label_outlier_trim": LABEL_OUTLIER_TRIM_SQL,
     "universe_load": UNIVERSE_LOAD_SQL,
     "bars_clean": BARS_CLEAN_SQL,
     "liquid_filter": LIQUID_FILTER_SQL,
