@@ -27,7 +27,7 @@ from barwise.operators.portfolio import final_state, weight_labels as _labels
 from barwise.operators.preprocess import (
     clip_bounds_fit as _bounds_fit,
     clip_bounds_fit_approx as _bounds_fit_approx,
-    clip_bounds_apply,
+    clip_bounds_apply as _bounds_apply,
     label_outlier_trim as _trim,
     time_split as _split,
 )
@@ -398,7 +398,7 @@ def ensemble_score(spark: SparkSession, data_dir: str) -> DataFrame:
     clean, fp = _panels(spark, data_dir)
     r = train_models(fp, SPLIT_DATE)
     hist = history_panel(r.prepared, clean, HISTORY_START).dropna(subset=FACTOR_COLUMNS)
-    return M.ensemble_score(clip_bounds_apply(hist, r.bounds), r.ensemble())
+    return M.ensemble_score(_bounds_apply(hist, r.bounds), r.ensemble())
 
 
 def _test_momentum(spark, data_dir):
@@ -475,7 +475,7 @@ def slice_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     clean, fp = _panels(spark, data_dir)
     r = train_models(fp, SPLIT_DATE)
     hist = materialize(history_panel(r.prepared, clean, HISTORY_START))
-    scores = M.ensemble_score(clip_bounds_apply(hist.dropna(subset=COMPLETE_COLUMNS), r.bounds), r.ensemble())
+    scores = M.ensemble_score(_bounds_apply(hist.dropna(subset=COMPLETE_COLUMNS), r.bounds), r.ensemble())
     book = BT.run_history_book(BT.book_setup(hist, scores, H, MIN_NAMES), H)
     out = run_dir(spark, "slice_backtest")
     write_research(spark, r, f"{out}/model")
@@ -596,3 +596,43 @@ def daily_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "daily_update_stream")
     return daily_update_on_arrival(spark, inp, f"{data_dir.rstrip('/')}/bar_reloads.parquet", root,
                                    TARGET_DATE, AS_OF, H, MIN_NAMES, SPLIT_DATE, HISTORY_START)
+
+
+# --------------------------------------------------------------------------- preparation steps
+
+def model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled rows 2015-2025 of the factor panel with non-finite factor values nulled."""
+    from barwise.operators.preprocess import finite_or_null, model_dataset as _dataset
+    _, fp = _panels(spark, data_dir)
+    return finite_or_null(_dataset(fp)).select(*KEYS, LABEL, *FACTOR_COLUMNS)
+
+
+def winsorize_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model dataset clipped per date to p2-p98 with median fills (0 on thin dates), screened."""
+    _, fp = _panels(spark, data_dir)
+    return prepared_panel(fp).select(*KEYS, LABEL, *FACTOR_COLUMNS)
+
+
+def winsorize_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows after the label trim, a per-date p1-p99 clip and complete cases."""
+    _, train, _, _ = _train(spark, data_dir)
+    return train.select(*KEYS, LABEL, *FACTOR_COLUMNS)
+
+
+def clip_bounds_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows after the label trim, clipped to the pooled training bounds, complete cases."""
+    _, _, test, _ = _train(spark, data_dir)
+    return test.select(*KEYS, LABEL, *FACTOR_COLUMNS)
+
+
+def bars_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed vendor files read with the fixed schema, restricted to universe symbols.
+
+    Rows keep every delivered column (faults, repeats and batch ids included); cleaning and
+    deduplication are `bars_clean`'s job.
+    """
+    from barwise.functions.columns import norm_ticker
+    from barwise.functions.sizing import broadcast_if_small
+    inp = Inputs.read(spark, data_dir)
+    feed = inp.bar_feed.withColumn("ticker", norm_ticker(F.col("ticker")))
+    return feed.join(broadcast_if_small(inp.universe()), "ticker", "left_semi")
