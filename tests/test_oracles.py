@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from barwise import jobs
-from barwise.reference_sql import ORACLES
+from barwise.duckdb_sql import ORACLES
 from tests.compare import assert_same
 
 KEYS = {
