@@ -557,7 +557,9 @@ def _extension(spark, data_dir):
     book = _momentum_book(spark, data_dir)
     state = BT.save_book(spark, book, f"{root}/baseline", H)
     clean = _clean(spark, data_dir)
-    _, _, _, bounds = model_inputs(research_factor_panel(clean), SPLIT_DATE)
+    # The momentum score needs only its own training bound; other factors pass through unclipped.
+    fp = research_factor_panel(clean, factors=MOMENTUM_FACTORS)
+    _, _, _, bounds = model_inputs(fp, SPLIT_DATE, MOMENTUM_FACTORS)
     return D.extend_book(spark, S.read_price_table(spark, store), state, bounds, TARGET_DATE,
                          basis="adjusted", out_dir=f"{root}/extension")
 
@@ -572,7 +574,26 @@ def extension_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _extension(spark, data_dir).positions
+    """Trade list of each session the end-of-day ingest adds, scored by the frozen ensemble."""
+    from barwise.operators.portfolio import slice_positions as _pos
+    from barwise.operators.preprocess import live_preprocess as _prep
+    inp = Inputs.read(spark, data_dir)
+    store = f"{run_dir(spark, 'live_positions')}/prices"
+    base = inp.clean()
+    S.write_price_table(base, store)
+    D.eod_ingest(spark, store, inp.bar_reloads, inp.universe(), AS_OF)
+    stored = S.read_price_table(spark, store)
+    r = train_models(research_factor_panel(base), SPLIT_DATE)
+    last = base.select(F.max("date")).scalar()
+    new = materialize(_calendar(stored).filter(F.col("date") > last).select("date"), "sessions")
+    raw = materialize(L.live_factors(stored, new), "live_factors")
+    prepared = materialize(_prep(raw, r.bounds), "live_prepared")
+    gates = L.live_gates(stored, new, raw, prepared)
+    scored = prepared.select("ticker", "date", M.predict(r.ensemble()).alias("predicted_return"))
+    active = gates.filter("active").select("date")
+    pos = _pos(scored.join(F.broadcast(active), "date", "left_semi")
+               .withColumn("score", F.col("predicted_return")))
+    return pos.join(scored, ["ticker", "date"]).select("date", "ticker", "predicted_return", "weight")
 
 
 def state_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
