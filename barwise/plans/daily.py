@@ -191,7 +191,7 @@ def daily_update(spark: SparkSession, inputs, root: str, target_date, as_of, h:
     A failing step stops the run and is reported; state is committed only after the
     extension and exports succeeded.
     """
-    from barwise.operators.preprocess import bounds_dict, model_panels
+    from barwise.plans.research import model_inputs
     from barwise.operators.reports import history_append
     from barwise.plans.panels import MOMENTUM_FACTORS, history_panel, prepared_panel, research_factor_panel
     from barwise.sources.export import export_validation_parquet, export_weights_csv
@@ -208,9 +208,9 @@ def daily_update(spark: SparkSession, inputs, root: str, target_date, as_of, h:
         steps += [(f"ingest:{r['step']}", r["ok"], r["detail"]) for r in ing]
         clean = S.read_price_table(spark, store)
         base_clean = inputs.clean()
-        fp = research_factor_panel(base_clean)
-        prepared, train, test, bounds_df = model_panels(fp, split_date)
-        bounds = bounds_dict(bounds_df)
+        # The book's momentum score needs one factor and its training bound.
+        fp = research_factor_panel(base_clean, factors=MOMENTUM_FACTORS)
+        _, _, _, bounds = model_inputs(fp, split_date, MOMENTUM_FACTORS)
         state, version = load_latest_state(spark, state_root)
         if state is None:
             hist = materialize(history_panel(prepared_panel(fp, MOMENTUM_FACTORS), base_clean, history_start))
