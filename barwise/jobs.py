@@ -287,18 +287,18 @@ def label_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     return _trim(_split(prepared_panel(fp, MOMENTUM_FACTORS), SPLIT_DATE)).select(*KEYS, "split", LABEL)
 
 
-def _train(spark, data_dir, factors=FACTOR_COLUMNS):
+def _train(spark, data_dir, factors=FACTOR_COLUMNS, with_test: bool = True):
     _, fp = _panels(spark, data_dir, factors)
-    return model_inputs(fp, SPLIT_DATE, factors)
+    return model_inputs(fp, SPLIT_DATE, factors, with_test)
 
 
 def clip_bounds_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, train, _, _ = _train(spark, data_dir)
+    _, train, _, _ = _train(spark, data_dir, with_test=False)
     return _bounds_fit(train)
 
 
 def clip_bounds_fit_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, train, _, _ = _train(spark, data_dir)
+    _, train, _, _ = _train(spark, data_dir, with_test=False)
     return _bounds_fit_approx(train)
 
 
@@ -325,7 +325,7 @@ def live_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- models
 
 def _fold_moments(spark, data_dir, ordered: bool = False):
-    _, train, _, _ = _train(spark, data_dir)
+    _, train, _, _ = _train(spark, data_dir, with_test=False)
     folds = M.ordered_folds(train) if ordered else M.random_folds(train)
     return M.fold_moments(folds)
 
@@ -636,7 +636,7 @@ def winsorize_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def winsorize_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows after the label trim, a per-date p1-p99 clip and complete cases."""
-    _, train, _, _ = _train(spark, data_dir)
+    _, train, _, _ = _train(spark, data_dir, with_test=False)
     return train.select(*KEYS, LABEL, *FACTOR_COLUMNS)
 
 

@@ -97,7 +97,8 @@ def label_outlier_trim(panel: DataFrame, label: str = LABEL, n_sd: float = 3.0,
             .filter(F.abs(F.col(label)) < n_sd * F.col("_sd")).drop("_sd"))
 
 
-def model_panels(panel: DataFrame, split_date="2020-01-01", factors=FACTOR_COLUMNS, persist=None):
+def model_panels(panel: DataFrame, split_date="2020-01-01", factors=FACTOR_COLUMNS, persist=None,
+                 with_test: bool = True):
     """Research profiles from the factor panel: (prepared, train_panel, test_panel, bounds).
 
     prepared: labelled rows 2015-2025 with non-finite values nulled, per-date winsorised and
@@ -117,6 +118,8 @@ def model_panels(panel: DataFrame, split_date="2020-01-01", factors=FACTOR_COLUM
     needed = [LABEL, *factors]
     train = keep(winsorize_by_date(complete_cases(split.filter(F.col("split") == "train"), needed), factors))
     train = complete_cases(train, needed)
+    if not with_test:
+        return prepared, train, None, None
     bounds = clip_bounds_fit(train, factors)
     test = clip_bounds_apply(complete_cases(split.filter(F.col("split") == "test"), needed), bounds, factors)
     return prepared, train, test, bounds

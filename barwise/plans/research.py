@@ -27,12 +27,12 @@ class Research:
         return M.ensemble_fit(self.fits, self.weights)
 
 
-def model_inputs(fp: DataFrame, split_date="2020-01-01", factors=FACTOR_COLUMNS):
-    """Prepared, train and test panels (written to the shared folder) and the pooled clip bounds."""
-    prepared, train, test, bounds = model_panels(fp, split_date, factors, persist=materialize)
-    b = bounds_dict(bounds)
-    test = materialize(test)
-    return prepared, train, test, b
+def model_inputs(fp: DataFrame, split_date="2020-01-01", factors=FACTOR_COLUMNS, with_test: bool = True):
+    """Prepared and train panels (written to the shared folder), and, `with_test`, the pooled
+    clip bounds and the test panel (a short plan over the written prepared panel)."""
+    prepared, train, test, bounds = model_panels(fp, split_date, factors, persist=materialize,
+                                                 with_test=with_test)
+    return prepared, train, test, (bounds_dict(bounds) if with_test else None)
 
 
 def train_models(fp: DataFrame, split_date="2020-01-01", seed: int = 42, k: int = 10) -> Research:
