@@ -37,6 +37,7 @@ from barwise.plans import daily as D
 from barwise.plans import live as L
 from barwise.plans.panels import (
     COMPLETE_COLUMNS,
+    FACTOR_INPUTS,
     MOMENTUM_FACTORS,
     Inputs,
     history_panel,
@@ -69,8 +70,13 @@ def bars_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs.read(spark, data_dir).clean()
 
 
-def _clean(spark, data_dir) -> DataFrame:
-    return Inputs.read(spark, data_dir).clean()
+# Value columns the return jobs read: the close and the adjusted close.
+ADJ = ["close", "adj_close"]
+
+
+def _clean(spark, data_dir, columns=None) -> DataFrame:
+    """Clean bars of the data folder, reading and deduplicating only `columns` (default: all)."""
+    return Inputs.read(spark, data_dir).clean(columns=columns)
 
 
 def liquid_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,11 +88,11 @@ def liquid_filter_live(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bars_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _lookback(_clean(spark, data_dir))
+    return _lookback(_clean(spark, data_dir, ["high", "low", "close", "volume", "adj_close"]))
 
 
 def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _calendar(_clean(spark, data_dir))
+    return _calendar(_clean(spark, data_dir, ["close"]))
 
 
 def ingest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,11 +105,11 @@ def ingest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.ingest_watermark(_clean(spark, data_dir))
+    return S.ingest_watermark(_clean(spark, data_dir, ["close"]))
 
 
 def update_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.update_range(S.ingest_watermark(_clean(spark, data_dir)), AS_OF)
+    return S.update_range(S.ingest_watermark(_clean(spark, data_dir, ["close"])), AS_OF)
 
 
 def _seeded_store(spark, data_dir, job: str):
@@ -169,11 +175,11 @@ def bars_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bars_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.bars_freshness(_clean(spark, data_dir), AS_OF)
+    return Q.bars_freshness(_clean(spark, data_dir, ["close"]), AS_OF)
 
 
 def data_currency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.data_currency(_clean(spark, data_dir), _momentum_book(spark, data_dir).results, AS_OF)
+    return Q.data_currency(_clean(spark, data_dir, ["close"]), _momentum_book(spark, data_dir).results, AS_OF)
 
 
 def update_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +189,7 @@ def update_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- factors
 
 def _ts(spark, data_dir) -> DataFrame:
-    return time_series_factors(_liquid(_clean(spark, data_dir)))
+    return time_series_factors(_liquid(_clean(spark, data_dir, FACTOR_INPUTS)))
 
 
 def _family(spark, data_dir, name) -> DataFrame:
@@ -222,12 +228,12 @@ def prediction_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forward_return(spark: SparkSession, data_dir: str) -> DataFrame:
-    lq = _liquid(_clean(spark, data_dir))
+    lq = _liquid(_clean(spark, data_dir, ["close"]))
     return lq.select(*KEYS, "close", _forward(lq).alias(LABEL))
 
 
 def factor_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = _clean(spark, data_dir)
+    clean = _clean(spark, data_dir, FACTOR_INPUTS)
     as_of = L.default_as_of(clean)
     dates = spark.range(1).select(F.lit(as_of).cast("date").alias("date"))
     return L.live_factors(clean, dates).select(*KEYS, *FACTOR_COLUMNS)
@@ -236,40 +242,40 @@ def factor_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- returns
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RT.daily_returns(_clean(spark, data_dir))
+    return RT.daily_returns(_clean(spark, data_dir, ["close"]))
 
 
 def session_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RT.session_returns(_clean(spark, data_dir))
+    return RT.session_returns(_clean(spark, data_dir, ADJ))
 
 
 def session_returns_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RT.session_returns(_clean(spark, data_dir), basis="adjusted")
+    return RT.session_returns(_clean(spark, data_dir, ADJ), basis="adjusted")
 
 
 def dual_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RT.dual_returns(_clean(spark, data_dir))
+    return RT.dual_returns(_clean(spark, data_dir, ADJ))
 
 
 def attach_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = _clean(spark, data_dir)
+    clean = _clean(spark, data_dir, ["close"])
     return RT.attach_returns(_liquid(clean).select(*KEYS, "close"), RT.daily_returns(clean))
 
 
 def next_session_map(spark: SparkSession, data_dir: str) -> DataFrame:
     book = _momentum_book(spark, data_dir)
-    return RT.next_session_map(book.weights, _clean(spark, data_dir))
+    return RT.next_session_map(book.weights, _clean(spark, data_dir, ADJ))
 
 
 def weights_with_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     book = _momentum_book(spark, data_dir)
-    return RT.weights_with_returns(book.weights, _clean(spark, data_dir))
+    return RT.weights_with_returns(book.weights, _clean(spark, data_dir, ADJ))
 
 
 # --------------------------------------------------------------------------- preparation
 
 def _panels(spark, data_dir, factors=FACTOR_COLUMNS):
-    clean = _clean(spark, data_dir)
+    clean = _clean(spark, data_dir, FACTOR_INPUTS)
     fp = research_factor_panel(clean, factors=factors)
     return clean, fp
 
@@ -389,7 +395,7 @@ def factor_research_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _history(spark, data_dir, factors=FACTOR_COLUMNS):
-    clean = _clean(spark, data_dir)
+    clean = _clean(spark, data_dir, FACTOR_INPUTS)
     fp = research_factor_panel(clean, factors=factors)
     return clean, materialize(history_panel(prepared_panel(fp, factors), clean, HISTORY_START), "history")
 
@@ -542,7 +548,7 @@ def export_weights_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_validation_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     from barwise.sources.export import export_validation_parquet as _export
     book = _momentum_book(spark, data_dir)
-    wr = RT.weights_with_returns(book.weights, _clean(spark, data_dir))
+    wr = RT.weights_with_returns(book.weights, _clean(spark, data_dir, ADJ))
     return _export(spark, wr, run_dir(spark, "export_validation_parquet"))
 
 
@@ -556,7 +562,7 @@ def _extension(spark, data_dir):
     D.eod_ingest(spark, store, inp.bar_reloads, inp.universe(), AS_OF)
     book = _momentum_book(spark, data_dir)
     state = BT.save_book(spark, book, f"{root}/baseline", H)
-    clean = _clean(spark, data_dir)
+    clean = _clean(spark, data_dir, FACTOR_INPUTS)
     # The momentum score needs only its own training bound; other factors pass through unclipped.
     fp = research_factor_panel(clean, factors=MOMENTUM_FACTORS)
     _, _, _, bounds = model_inputs(fp, SPLIT_DATE, MOMENTUM_FACTORS)

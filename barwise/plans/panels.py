@@ -45,13 +45,18 @@ class Inputs:
     def universe(self) -> DataFrame:
         return universe_load(self.symbol_list)
 
-    def clean(self, start_date=None, end_date=None) -> DataFrame:
-        return bars_clean(self.bar_feed, self.universe(), start_date, end_date)
+    def clean(self, start_date=None, end_date=None, columns=None) -> DataFrame:
+        """Clean bars; `columns` limits the value columns read and deduplicated."""
+        return bars_clean(self.bar_feed, self.universe(), start_date, end_date, columns=columns)
 
     def clean_reloads(self, start_date=None, end_date=None) -> DataFrame:
         return bars_clean(self.bar_reloads, self.universe(), start_date, end_date)
 
 
+# Bar columns the factor pass, the label and the history returns read.
+FACTOR_INPUTS = ["high", "low", "close", "volume"]
+
+
 def research_factor_panel(clean: DataFrame, persist: bool = True, factors=FACTOR_COLUMNS) -> DataFrame:
     """Factors and the 21-row label over the liquid panel, written to the shared folder.
 

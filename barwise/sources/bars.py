@@ -53,20 +53,28 @@ def latest_delivery(bars: DataFrame, keys=("ticker", "date")) -> DataFrame:
 
 
 def bars_clean(bars: DataFrame, universe: DataFrame, start_date=None, end_date=None,
-               keep_batch_id: bool = False) -> DataFrame:
+               keep_batch_id: bool = False, columns: list[str] | None = None) -> DataFrame:
     """The typed price table: universe symbols only, valid close and volume, latest delivery.
 
     Tickers are trimmed and upper-cased; rows need a non-null `close > 0`, a non-null
     `volume >= 0` and a date inside the inclusive range.  Faulty open, high, low or adjusted
     values never remove a row.  The universe is broadcast after a size check.
+
+    `columns` restricts the value columns carried through the dedupe.  The winning delivery of
+    a key does not depend on them (ties on fetched_at and batch_id are exact repeats), so a job
+    that needs four price columns gets the same values while the scan reads only those.
     """
+    if columns is not None:
+        keep = ["ticker", "date", "close", "volume", "fetched_at", "batch_id"]
+        bars = bars.select(*dict.fromkeys(keep + list(columns)))
     valid = (bars.withColumn("ticker", norm_ticker(F.col("ticker")))
              .filter(F.col("close").isNotNull() & (F.col("close") > 0)
                      & F.col("volume").isNotNull() & (F.col("volume") >= 0)
                      & in_range(F.col("date"), start_date, end_date)))
     valid = valid.join(broadcast_if_small(universe.select("ticker")), "ticker", "left_semi")
     out = latest_delivery(valid)
-    cols = BAR_COLUMNS + (["batch_id"] if keep_batch_id else [])
+    base = BAR_COLUMNS if columns is None else ["ticker", "date", *[c for c in columns if c not in ("ticker", "date")]]
+    cols = base + (["batch_id"] if keep_batch_id else [])
     return out.select(*cols)
 
 
