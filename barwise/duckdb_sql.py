@@ -320,7 +320,22 @@ sp AS (SELECT ticker, date, target_21d, CASE WHEN date < DATE '2020-01-01' THEN
        FROM prepared)""", """SELECT ticker, date, split, target_21d FROM sp
 WHERE abs(target_21d) < 3 * (SELECT stddev_samp(target_21d) FROM sp s2 WHERE s2.split = sp.split)""")
 
+LIVE_SIGNAL_SNAPSHOT_SQL = _with(FACTOR_CTES + """,
+day AS (SELECT max(date) AS d FROM (SELECT date FROM ts WHERE tech_mom_21d IS NOT NULL
+                                   GROUP BY date HAVING count(*) >= 20)),
+dec AS (SELECT ticker, date, ntile(10) OVER (ORDER BY tech_mom_21d, ticker) AS decile FROM ts
+        WHERE date = (SELECT d FROM day) AND tech_mom_21d IS NOT NULL),
+pos AS (SELECT date, ticker, CASE WHEN decile = 10 THEN 0.5 / count(*) OVER (PARTITION BY decile)
+                                  ELSE -0.5 / count(*) OVER (PARTITION BY decile) END AS weight
+        FROM dec WHERE decile IN (1, 10))""", """SELECT date, ticker, weight,
+  CASE WHEN weight > 0 THEN 'Long' WHEN weight < 0 THEN 'Short' ELSE 'Neutral' END AS long_short,
+  CASE WHEN abs(weight) >= 0.05 THEN 'Large (≥5%)' WHEN abs(weight) >= 0.02 THEN 'Medium (2-5%)'
+       WHEN abs(weight) >= 0.01 THEN 'Small (1-2%)' ELSE 'Tiny (<1%)' END AS weight_magnitude,
+  (row_number() OVER (ORDER BY abs(weight) DESC, ticker))::INTEGER AS rank
+FROM pos""")
+
 ORACLES: dict[str, str] = {
+    "live_signal_snapshot": LIVE_SIGNAL_SNAPSHOT_SQL,
     "session_gates": SESSION_GATES_SQL,
     "slice_schedule": SLICE_SCHEDULE_SQL,
     "slice_positions": SLICE_POSITIONS_SQL,
