@@ -334,7 +334,32 @@ pos AS (SELECT date, ticker, CASE WHEN decile = 10 THEN 0.5 / count(*) OVER (PAR
   (row_number() OVER (ORDER BY abs(weight) DESC, ticker))::INTEGER AS rank
 FROM pos""")
 
+# The test panel scored by tech_mom_21d: labels trimmed at three standard deviations per split,
+# training rows clipped per date to their 1st-99th percentiles, pooled bounds of those, and
+# test rows clipped to the pooled bounds.
+TEST_PANEL_CTES = HISTORY_CTES + """,
+sp AS (SELECT ticker, date, target_21d, tech_mom_21d,
+              CASE WHEN date < DATE '2020-01-01' THEN 'train' ELSE 'test' END AS split FROM prepared),
+trimmed AS (SELECT * FROM sp
+            WHERE abs(target_21d) < 3 * (SELECT stddev_samp(target_21d) FROM sp s2 WHERE s2.split = sp.split)),
+tq AS (SELECT date, quantile_cont(tech_mom_21d, 0.01) AS lo, quantile_cont(tech_mom_21d, 0.99) AS hi
+       FROM trimmed WHERE split = 'train' GROUP BY date),
+train AS (SELECT t.*, greatest(least(t.tech_mom_21d, q.hi), q.lo) AS x FROM trimmed t JOIN tq q USING (date)
+          WHERE t.split = 'train' AND t.tech_mom_21d IS NOT NULL),
+pooled AS (SELECT quantile_cont(x, 0.01) AS lo, quantile_cont(x, 0.99) AS hi FROM train),
+test AS (SELECT t.ticker, t.date, t.target_21d,
+                greatest(least(t.tech_mom_21d, (SELECT hi FROM pooled)), (SELECT lo FROM pooled)) AS score
+         FROM trimmed t WHERE t.split = 'test' AND t.tech_mom_21d IS NOT NULL),
+tdec AS (SELECT *, ntile(10) OVER (PARTITION BY date ORDER BY score, ticker)::INTEGER AS decile FROM test)"""
+
+DECILE_ANALYSIS_SQL = _with(TEST_PANEL_CTES, """SELECT decile, avg(target_21d) * 12 AS mean_actual, count(*)::BIGINT AS n_obs
+FROM tdec GROUP BY decile""")
+DECILE_SIGNALS_SQL = _with(TEST_PANEL_CTES, """SELECT ticker, date, decile,
+  CASE WHEN decile = 10 THEN 1 ELSE -1 END AS position, target_21d FROM tdec WHERE decile IN (1, 10)""")
+
 ORACLES: dict[str, str] = {
+    "decile_analysis": DECILE_ANALYSIS_SQL,
+    "decile_signals": DECILE_SIGNALS_SQL,
     "live_signal_snapshot": LIVE_SIGNAL_SNAPSHOT_SQL,
     "session_gates": SESSION_GATES_SQL,
     "slice_schedule": SLICE_SCHEDULE_SQL,
