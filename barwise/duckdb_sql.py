@@ -357,7 +357,13 @@ FROM tdec GROUP BY decile""")
 DECILE_SIGNALS_SQL = _with(TEST_PANEL_CTES, """SELECT ticker, date, decile,
   CASE WHEN decile = 10 THEN 1 ELSE -1 END AS position, target_21d FROM tdec WHERE decile IN (1, 10)""")
 
+LONG_SHORT_SPREAD_SQL = _with(TEST_PANEL_CTES, """SELECT date, long_mean, short_mean, long_mean - short_mean AS spread
+FROM (SELECT date, avg(target_21d) FILTER (WHERE decile = 10) AS long_mean,
+             avg(target_21d) FILTER (WHERE decile = 1) AS short_mean FROM tdec GROUP BY date)
+WHERE long_mean IS NOT NULL AND short_mean IS NOT NULL""")
+
 ORACLES: dict[str, str] = {
+    "long_short_spread": LONG_SHORT_SPREAD_SQL,
     "decile_analysis": DECILE_ANALYSIS_SQL,
     "decile_signals": DECILE_SIGNALS_SQL,
     "live_signal_snapshot": LIVE_SIGNAL_SNAPSHOT_SQL,

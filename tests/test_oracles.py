@@ -11,7 +11,7 @@ from tests.compare import assert_same
 
 KEYS = {
     "universe_load": ["ticker"], "ingest_coverage": ["ticker"], "trading_calendar": ["date"],
-    "live_signal_snapshot": ["ticker"], "decile_analysis": ["decile"],
+    "live_signal_snapshot": ["ticker"], "decile_analysis": ["decile"], "long_short_spread": ["date"],
     "dual_returns": ["ticker", "return_date"], "session_gates": ["date"], "slice_schedule": ["date"],
 }
 ONE_ROW = {"ingest_watermark", "update_range", "bars_profile", "bars_quality_counts",
