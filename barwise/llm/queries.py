@@ -94,3 +94,45 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return score_texts(read(spark, data_dir, "documents"), held_out, tokenizer_file("piece_bpe_32k.model"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where documents hold benchmark items: one row for each match."""
+    from .benchmark import benchmark_matches
+
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", "text", F.explode(benchmark_matches(read(spark, data_dir, "benchmark"), F.col("text"))).alias("m"))
+    return found.select("doc_id", "m.*", F.expr("substring(text, m.start + 1, m.end - m.start)").alias("passage"))
+
+
+def languages_of_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and every page.
+
+    Documents bring their recorded language and source; pages the language that their markup declares
+    and the host of their address.
+    """
+    from .language import identify_languages, learn
+    from .url_filter import host_and_path
+
+    docs, pages = read(spark, data_dir, "documents"), read(spark, data_dir, "pages")
+    visible = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", " ")
+    declared = F.regexp_extract("html", r"""(?i)<html[^>]*\blang\s*=\s*["']?([a-z]+)""", 1)
+    none = F.lit(None).cast("long")
+    rows = docs.select("doc_id", none.alias("page_id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
+    rows = rows.unionByName(pages.select(
+        none.alias("doc_id"), "page_id", visible.alias("text"), F.nullif(declared, F.lit("")).alias("declared"),
+        F.nullif(host_and_path(F.col("url"))[0], F.lit("")).alias("host")))
+    return identify_languages(rows, *learn(docs.select("text", F.col("lang").alias("language"))), keys=["doc_id", "page_id"])
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: counts and a digest of what patterns find, and all spans."""
+    from .personal import KINDS, personal_spans
+
+    docs = read(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    found = docs.select("doc_id", personal_spans(docs).alias("found"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    by_pattern = F.filter("found", lambda s: s["by_pattern"])
+    count = lambda kind: F.size(F.filter(by_pattern, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *[count(k) for k in KINDS], F.sha2(listed(by_pattern).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("found")).alias("spans"))
