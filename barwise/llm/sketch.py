@@ -11,6 +11,7 @@ check more candidates, and their results stay the same.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 
 import numpy as np
@@ -73,7 +74,8 @@ def may_reach(texts: DataFrame, column: str, hashes: Callable[[list], np.ndarray
         current, counts = None, None
 
         def done():
-            bits = [np.packbits(counts >= t).tobytes() for t in thresholds]
+            # Most bits are zero, and compress.
+            bits = [zlib.compress(np.packbits(counts >= t).tobytes(), 1) for t in thresholds]
             return pa.RecordBatch.from_pydict({"slice": pa.array([current], pa.int32()), "bits": pa.array([bits], pa.list_(pa.binary()))})
 
         for batch in batches:
@@ -82,8 +84,10 @@ def may_reach(texts: DataFrame, column: str, hashes: Callable[[list], np.ndarray
                     if current is not None:
                         yield done()
                     current, counts = s, np.zeros(1 << SLICE_BITS, np.uint8)
-                more = np.bincount(_unpacked(gaps), minlength=1 << SLICE_BITS)
-                counts = np.minimum(counts + more, most).astype(np.uint8)
+                cell = _unpacked(gaps)
+                first = np.flatnonzero(np.diff(cell, prepend=-1))
+                more = counts[cell[first]] + np.diff(np.append(first, len(cell)))
+                counts[cell[first]] = np.minimum(more, most)
         if current is not None:
             yield done()
 
@@ -92,9 +96,9 @@ def may_reach(texts: DataFrame, column: str, hashes: Callable[[list], np.ndarray
               .mapInArrow(merge, "slice int, bits array<binary>"))
     out = [np.zeros(cells >> 3, np.uint8) for _ in thresholds]
     width = 1 << (SLICE_BITS - 3)
-    for row in merged.toLocalIterator(prefetchPartitions=True):
+    for row in merged.collect():
         for filled, bits in zip(out, row.bits):
-            filled[row.slice * width:(row.slice + 1) * width] = np.frombuffer(bits, np.uint8)
+            filled[row.slice * width:(row.slice + 1) * width] = np.frombuffer(zlib.decompress(bits), np.uint8)
     return out
 
 
