@@ -28,7 +28,7 @@ from pyspark.sql.types import LongType
 
 from ..session import materialize
 from .components import connected_components
-from .sketch import cells_for, cells_of, may_reach, reaches
+from .sketch import SLICE_BITS, cells_for, cells_of, may_reach, reaches, unpacked
 from .words import chunks, hashed_words, mix, sequence_hashes
 
 SHINGLE_WORDS = 5
@@ -93,12 +93,14 @@ def _indexed_sets(texts: DataFrame, length: int, similarity: int) -> DataFrame:
     repeated, frequent = may_reach(texts, "text", lambda t: np.concatenate([np.zeros(0, np.uint64), *shingle_sets(t, length)]),
                                    cells, [2, FREQUENT])
     # Few cells are frequent: a list of them takes less memory than bits for all.
-    shared = texts.sparkSession.sparkContext.broadcast((repeated, np.flatnonzero(np.unpackbits(frequent)).astype(np.uint32)))
+    width = 1 << SLICE_BITS
+    frequent = [np.flatnonzero(np.unpackbits(unpacked([s]))) + i * width for i, s in enumerate(frequent)]
+    shared = texts.sparkSession.sparkContext.broadcast((repeated, np.concatenate(frequent).astype(np.uint32)))
 
     def index(batches):
         import pyarrow as pa
 
-        repeated, frequent = shared.value
+        repeated, frequent = unpacked(shared.value[0]), shared.value[1]
         frequent = np.append(frequent, np.uint32(2**32 - 1))
         for part in chunks(batches, "text"):
             seen, rows = set(), []

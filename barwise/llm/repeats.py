@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from .sketch import cells_for, may_reach, reaches
+from .sketch import cells_for, may_reach, reaches, unpacked
 from .words import chunks, hashed_words, mix, positions, sequence_hashes
 
 WINDOW_WORDS = 13
@@ -49,17 +49,18 @@ def _runs(text: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.append(first, len(text)))
 
 
-def _repeated_windows(texts: DataFrame, length: int, bits: np.ndarray) -> DataFrame:
+def _repeated_windows(texts: DataFrame, length: int, bits: list[bytes]) -> DataFrame:
     """The windows of each text that the sketch takes for repeated, as rows of FOUND."""
     shared = texts.sparkSession.sparkContext.broadcast(bits)
 
     def find(batches):
         import pyarrow as pa
 
+        repeated = unpacked(shared.value)
         for part in chunks(batches, "text"):
             ids, versions = part.column("doc_key").to_numpy(), part.column("version").to_numpy()
             h, text, place = _windows(part.column("text").to_pylist(), length)
-            kept = reaches(shared.value, h)
+            kept = reaches(repeated, h)
             h, text, place = h[kept], text[kept], place[kept]
             if not len(h):
                 continue

@@ -43,9 +43,10 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 
 def may_reach(texts: DataFrame, column: str, hashes: Callable[[list], np.ndarray], cells: int,
-              thresholds: list[int]) -> list[np.ndarray]:
+              thresholds: list[int]) -> list[list[bytes]]:
     """For each threshold, a bit for each cell: whether its count over the corpus reaches it.
 
+    The bits come as compressed slices, which are small enough to broadcast; `unpacked` joins them.
     `hashes` takes a list of texts (as bytes or None) and returns the hashes to count.
     """
     most = max(thresholds)
@@ -94,14 +95,19 @@ def may_reach(texts: DataFrame, column: str, hashes: Callable[[list], np.ndarray
     merged = (texts.select(F.col(column).cast("binary").alias("text")).mapInArrow(sketch, "slice int, gaps binary")
               .repartition(max(1, min(64, cells >> SLICE_BITS)), "slice").sortWithinPartitions("slice")
               .mapInArrow(merge, "slice int, bits array<binary>"))
-    out = [np.zeros(cells >> 3, np.uint8) for _ in thresholds]
-    width = 1 << (SLICE_BITS - 3)
+    empty = zlib.compress(bytes(1 << (SLICE_BITS - 3)), 1)
+    out = [[empty] * (cells >> SLICE_BITS) for _ in thresholds]
     for row in merged.collect():
-        for filled, bits in zip(out, row.bits):
-            filled[row.slice * width:(row.slice + 1) * width] = np.frombuffer(zlib.decompress(bits), np.uint8)
+        for slices, bits in zip(out, row.bits):
+            slices[row.slice] = bytes(bits)
     return out
 
 
+def unpacked(slices: list[bytes]) -> np.ndarray:
+    """The bits of all slices, for `reaches`."""
+    return np.concatenate([np.frombuffer(zlib.decompress(s), np.uint8) for s in slices])
+
+
 def reaches(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether the estimated count of each hash reaches the threshold that `bits` was made for."""
     cell = cells_of(hashes, len(bits) << 3)
