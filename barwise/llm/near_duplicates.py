@@ -35,8 +35,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80
 # Shingles of at least so many documents are indexed as pairs, within so many classes.
 FREQUENT, CLASSES = 64, 16
+# Bits that tell whether a set has an odd number of the shingles that fall on each.
+PARITY_BITS = 1024
 
-SETS = "id long, text_hash long, n_shingles long, set_key binary, n_unique long, signatures array<long>, shared binary"
+SETS = "id long, text_hash long, n_shingles long, set_key binary, n_unique long, signatures array<long>, shared binary, parity array<long>"
 
 
 def shingle_sets(texts: list, length: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -87,6 +89,11 @@ def signatures(tokens: np.ndarray, repeated: np.ndarray, frequent: np.ndarray, s
     return np.concatenate(parts)
 
 
+def _parity(tokens: np.ndarray) -> np.ndarray:
+    odd = np.bincount((tokens % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _indexed_sets(texts: DataFrame, length: int, similarity: int) -> DataFrame:
     """Each row's set, as SETS; within a chunk only the first of equal sets has its signatures."""
     cells = cells_for(texts, "text", 1.1)
@@ -106,7 +113,7 @@ def _indexed_sets(texts: DataFrame, length: int, similarity: int) -> DataFrame:
             seen, rows = set(), []
             for tokens in shingle_sets(part.column("text").to_pylist(), length):
                 if not len(tokens):
-                    rows.append((0, None, 0, None, None))
+                    rows.append((0, None, 0, None, None, None))
                     continue
                 key = hashlib.blake2b(tokens.tobytes(), digest_size=16).digest()
                 many = reaches(repeated, tokens)
@@ -116,9 +123,9 @@ def _indexed_sets(texts: DataFrame, length: int, similarity: int) -> DataFrame:
                     cell = cells_of(tokens, len(repeated) << 3)
                     found = signatures(tokens, many, many & (frequent[np.searchsorted(frequent[:-1], cell)] == cell), similarity)
                 rows.append((len(tokens), key, int((~many).sum()), found.view(np.int64) if len(found) else None,
-                             tokens[many].tobytes() if len(found) else None))
+                             tokens[many].tobytes() if len(found) else None, _parity(tokens) if len(found) else None))
             columns = list(zip(*rows))
-            kinds = [pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
+            kinds = [pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64())]
             table = pa.table([part.column("id"), part.column("text_hash"), *[pa.array(c, k) for c, k in zip(columns, kinds)]],
                              names=[x.strip().split(" ")[0] for x in SETS.split(",")])
             yield from table.to_batches(max_chunksize=2_000)
@@ -138,6 +145,12 @@ def _may_link(similarity: int) -> Column:
     return most * (100 + similarity) >= similarity * (F.col("a.n") + F.col("b.n"))
 
 
+def _parity_allows(similarity: int) -> Column:
+    """Whether the parity bits leave room for similarity: each shingle of one set alone changes at most one bit."""
+    different = sum(F.bit_count(F.col("a.parity")[i].bitwiseXOR(F.col("b.parity")[i])) for i in range(PARITY_BITS // 64))
+    return different * (100 + similarity) <= (100 - similarity) * (F.col("a.n") + F.col("b.n"))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """The pairs (a, b) of set keys whose sets are similar."""
     side = lambda k: sets.select(F.col("key").alias(k), F.col("n").alias(f"n_{k}"), F.col("shared").alias(f"shared_{k}"))
@@ -156,7 +169,7 @@ def similar_groups(docs: DataFrame, length: int = SHINGLE_WORDS, similarity: int
                         F.col(text_column).cast("binary").alias("text"))
     rows = _indexed_sets(texts, length, similarity)
     indexed = (rows.where("signatures is not null").dropDuplicates(["set_key"])
-               .select(F.col("set_key").alias("key"), F.col("n_shingles").alias("n"), F.col("n_unique").alias("u"), "signatures", "shared"))
+               .select(F.col("set_key").alias("key"), F.col("n_shingles").alias("n"), F.col("n_unique").alias("u"), "signatures", "shared", "parity"))
     sets = materialize(indexed, "indexed-sets")
     entries = sets.select(F.explode(F.array_distinct("signatures")).alias("signature"), "key", "n", "u")
     # The centre of a signature's classes is the one with the fewest shingles of its own.
@@ -172,11 +185,12 @@ def similar_groups(docs: DataFrame, length: int = SHINGLE_WORDS, similarity: int
     grouped = (entries.join(groups.withColumnRenamed("node", "key"), "key", "left")
                .withColumn("group", F.coalesce("component", "key")).drop("component"))
     grouped = (grouped.join(groups.select(F.col("node").alias("centre"), "component"), F.col("b.key") == F.col("centre"), "left")
-               .select("signature", F.struct("n", "u", "key", "group").alias("a"), F.coalesce("component", "b.key").alias("main")))
+               .select("signature", "key", "n", "u", "group", (F.col("group") != F.coalesce("component", "b.key")).alias("apart")))
     grouped = materialize(grouped, "grouped-signatures")
-    apart = grouped.where(F.col("a.group") != F.col("main")).select("signature", "a")
-    rest = (apart.join(grouped.select("signature", F.col("a").alias("b")), "signature")
-            .where((F.col("a.group") != F.col("b.group")) & _may_link(similarity))
+    unsettled = grouped.join(grouped.where("apart").select("signature").distinct(), "signature", "left_semi").join(sets.select("key", "parity"), "key")
+    unsettled = materialize(unsettled.select("signature", "apart", F.struct("n", "u", "key", "group", "parity").alias("a")), "unsettled-signatures")
+    rest = (unsettled.where("apart").join(unsettled.select("signature", F.col("a").alias("b")), "signature")
+            .where((F.col("a.group") != F.col("b.group")) & _may_link(similarity) & _parity_allows(similarity))
             .select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b")).distinct())
     more = materialize(_verified(rest, sets, similarity), "links")
     if not more.isEmpty():
