@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
@@ -93,9 +93,12 @@ def likeness(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series((rows[0] == rows[1]).mean(axis=1))
 
 
-def with_next(docs: DataFrame, columns: list[str], id_column: str = "doc_id", buckets: int | None = None) -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], derived: dict[str, Column], id_column: str = "doc_id",
+              buckets: int | None = None) -> DataFrame:
     """Add `next_<column>`: the value in the row with the next lower id; for the last, the first row's.
 
+    `derived` columns are computed from `columns`, once for each row, and get a next value too.
+
     Ids are cut into ranges of about equal numbers of rows, and the first row of each range is also
     sent to the range before it, so that no task sees more than its own range.  Rows of equal id
     follow one another in the order of the first of `columns`; null ids come last.
@@ -116,7 +119,7 @@ def with_next(docs: DataFrame, columns: list[str], id_column: str = "doc_id", bu
               .groupBy("_before").agg(F.min(F.struct(*columns)).alias("_first"))
               .select(F.col("_before").alias("_range"), F.lit(None).cast("long").alias(id_column),
                       *[F.col(f"_first.{c}").alias(c) for c in columns], F.lit(1).alias("_copy")))
-    both = ranged.withColumn("_copy", F.lit(0)).unionByName(copies)
+    both = ranged.withColumn("_copy", F.lit(0)).unionByName(copies).withColumns(derived)
     ahead = Window.partitionBy("_range").orderBy("_copy", *order)
-    return (both.select("*", *[F.lead(c).over(ahead).alias(f"next_{c}") for c in columns])
+    return (both.select("*", *[F.lead(c).over(ahead).alias(f"next_{c}") for c in [*columns, *derived]])
             .where("_copy = 0").drop("_copy", "_range"))

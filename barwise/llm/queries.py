@@ -29,7 +29,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     from .fingerprints import likeness, order_min_hash, with_next
 
     docs = read(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = with_next(docs.withColumn("fingerprint", order_min_hash("text")), ["text", "fingerprint"])
+    docs = with_next(docs, ["text"], {"fingerprint": order_min_hash("text")})
     half = F.floor(F.length("text") / 2).cast("int")
     docs = docs.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), "fingerprint", "next_fingerprint",
