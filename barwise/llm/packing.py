@@ -118,8 +118,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: in
 
     Returns one row per piece: `doc_id`, `start` (tokens of its document before it), `token_ids`
     (little-endian unsigned 32-bit), `doc_tokens`, `sequence_id` and `offset` (its place there).
-    Each token is in exactly one piece.  The tokenizer must drop white space, as one whose words
-    end in a marker does: words are then encoded one by one, through a cache in each worker.
+    Each token is in exactly one piece.  The tokenizer must drop case and white space and part letters from
+    marks, as one whose words end in a marker does: words are then encoded one by one, through a cache.
     """
     with open(tokenizer_file, "rb") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -136,7 +136,17 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: in
 
         class Ids(dict):
             def __missing__(self, word: bytes) -> bytes:
-                ids = np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+                lower, core = word.lower(), word.rstrip(b".,")
+                if b"<|" not in word and lower != word:
+                    # Case is dropped, but special strings have it.
+                    ids = self[lower]
+                elif core != word and core[-1:].isalnum():
+                    # Letters and marks are never joined.
+                    ids = self[core] + self[word[len(core):]]
+                elif word.isalpha():
+                    ids = np.array([t.id for t in tokenizer.model.tokenize(word.decode())], "<u4").tobytes()
+                else:
+                    ids = np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
                 if len(word) <= KEPT_BYTES:
                     if len(self) >= CACHE_ENTRIES:
                         self.clear()
