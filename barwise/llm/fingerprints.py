@@ -26,6 +26,9 @@ _DIGITS = 8
 
 _SEEDS = np.random.Generator(np.random.PCG64(20_011)).integers(1, 2**63, (2, ROWS), dtype=np.uint64) | np.uint64(1)
 
+# Memory for one block's hashes, used again for every text: fresh memory costs more than the hashing.
+_SCRATCH = np.empty((ROWS, BLOCK), np.uint64)
+
 
 def _mix(h: np.ndarray) -> np.ndarray:
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -63,7 +66,9 @@ def fingerprint(text: str | None) -> str:
     at = np.zeros((ROWS, 0), np.int64)
     row = np.arange(ROWS)
     for start in range(0, len(runs), BLOCK):
-        h = (runs[None, start:start + BLOCK] ^ _SEEDS[0][:, None]) * _SEEDS[1][:, None]
+        some = runs[None, start:start + BLOCK]
+        h = np.bitwise_xor(some, _SEEDS[0][:, None], out=_SCRATCH[:, :some.shape[1]])
+        np.multiply(h, _SEEDS[1][:, None], out=h)
         for _ in range(min(TUPLE, h.shape[1])):
             i = h.argmin(axis=1)
             best, at = np.column_stack([best, h[row, i]]), np.column_stack([at, i + start])
