@@ -185,9 +185,12 @@ def state_versions(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_update(spark: SparkSession, inputs, root: str, target_date, as_of, h: int = 21,
                  min_names: int = 20, split_date="2020-01-01", history_start="2021-01-01",
-                 new_feed: DataFrame | None = None) -> DataFrame:
+                 new_feed: DataFrame | None = None, merge_late: bool = False) -> DataFrame:
     """Ingest, restore, extend, export, save and check; one row per step with its outcome.
 
+    With `merge_late`, bars are merged into the stored table by ticker and date, also those on or
+    before its last date, so that one session's bars may come in several deliveries.
+
     A failing step stops the run and is reported; state is committed only after the
     extension and exports succeeded.
     """
@@ -204,8 +207,13 @@ def daily_update(spark: SparkSession, inputs, root: str, target_date, as_of, h:
         if _commit_log(spark, state_root) is None:
             S.write_price_table(inputs.clean(), store)
         feed = inputs.bar_reloads if new_feed is None else new_feed
-        ing = eod_ingest(spark, store, feed, inputs.universe(), as_of).collect()
-        steps += [(f"ingest:{r['step']}", r["ok"], r["detail"]) for r in ing]
+        if merge_late:
+            batch = materialize(bars_clean(feed, inputs.universe(), None, as_of))
+            S.upsert_into_store(spark, store, batch)
+            steps.append(("ingest:merge", True, f"{batch.count()} bars merged"))
+        else:
+            ing = eod_ingest(spark, store, feed, inputs.universe(), as_of).collect()
+            steps += [(f"ingest:{r['step']}", r["ok"], r["detail"]) for r in ing]
         clean = S.read_price_table(spark, store)
         base_clean = inputs.clean()
         # The book's momentum score needs one factor and its training bound.
@@ -243,5 +251,5 @@ def daily_update(spark: SparkSession, inputs, root: str, target_date, as_of, h:
         steps.append(("status", True, "success"))
     except Exception as exc:  # report the failed step instead of raising
         failed = steps[-1][0] if steps else "start"
-        steps.append(("status", False, f"failed after {failed}: {type(exc).__name__}: {exc}"[:500]))
+        steps.append(("status", False, f"failed after {failed}: {type(exc).__name__}: {exc}"))
     return _steps(spark, steps)

@@ -1,8 +1,9 @@
 """The stored price table: Parquet partitioned by month, rewritten a month at a time.
 
 Writes only touch the months a batch covers (dynamic partition overwrite), so an end-of-day
-load rewrites one month, not the history.  The new content of the touched months is staged
-with a reliable checkpoint first, so a job never reads files it is overwriting.
+load rewrites one month, not the history.  A touched month that is left without rows is written
+empty.  Reads of a range filter on the month, so other months' files are not opened.  The new content
+of the touched months is staged first, so a job never reads files it is overwriting.
 """
 
 from __future__ import annotations
@@ -23,19 +24,35 @@ def _with_month(df: DataFrame) -> DataFrame:
 
 def write_price_table(df: DataFrame, path: str) -> None:
     """Write a whole price table (one row per ticker and date), clustered by month."""
-    (_with_month(df.select(*BAR_COLUMNS)).repartition(MONTH).sortWithinPartitions("ticker", "date")
-     .write.mode("overwrite").partitionBy(MONTH).parquet(path))
+    _clustered(_with_month(df.select(*BAR_COLUMNS))).write.mode("overwrite").partitionBy(MONTH).parquet(path)
 
 
-def read_price_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*BAR_COLUMNS)
+def _clustered(df: DataFrame) -> DataFrame:
+    """Rows of a month together, in as many tasks as its size needs, ordered by ticker and date."""
+    return df.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "ticker", "date")
 
 
-def _overwrite_months(spark: SparkSession, new_content: DataFrame, path: str) -> None:
+def read_price_table(spark: SparkSession, path: str, start_date=None, end_date=None) -> DataFrame:
+    """The stored bars; with dates given, those of all months that the inclusive range touches."""
+    stored = spark.read.parquet(path)
+    month = F.col(MONTH).cast("string")
+    if start_date is not None:
+        stored = stored.filter(month >= F.date_format(_lit_date(start_date), "yyyy-MM"))
+    if end_date is not None:
+        stored = stored.filter(month <= F.date_format(_lit_date(end_date), "yyyy-MM"))
+    return stored.select(*BAR_COLUMNS)
+
+
+def overwrite_months(spark: SparkSession, new_content: DataFrame, path: str, before: DataFrame) -> None:
+    """Write `new_content` in place of `before`, which holds all stored rows of the touched months."""
+    old = {r[0] for r in _with_month(before.select("date")).select(MONTH).distinct().collect()}
     staged = materialize(_with_month(new_content.select(*BAR_COLUMNS)))
-    (staged.repartition(MONTH).sortWithinPartitions("ticker", "date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    new = {r[0] for r in staged.select(MONTH).distinct().collect()}
+    (_clustered(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(MONTH).parquet(path))
+    # Dynamic overwrite leaves partitions without new rows as they were.
+    for month in sorted(old - new):
+        staged.drop(MONTH).limit(0).write.mode("overwrite").parquet(f"{path}/{MONTH}={month}")
 
 
 def replace_range(stored: DataFrame, batch: DataFrame, start_date, end_date) -> DataFrame:
@@ -58,18 +75,14 @@ def replace_range_in_store(spark: SparkSession, path: str, batch: DataFrame, sta
     Only the months overlapping the range are rewritten.  With `delete_when_empty` an empty
     batch still deletes the range (the backfill behaviour).
     """
-    stored = read_price_table(spark, path)
-    months = F.date_format("date", "yyyy-MM")
-    lo = F.date_format(_lit_date(start_date), "yyyy-MM")
-    hi = F.date_format(_lit_date(end_date), "yyyy-MM")
-    touched = stored.filter((months >= lo) & (months <= hi))
+    touched = read_price_table(spark, path, start_date, end_date)
     b = batch.select(*BAR_COLUMNS).filter(in_range(F.col("date"), start_date, end_date))
     if b.isEmpty() and not delete_when_empty:
-        return _count_range(stored, start_date, end_date)
+        return _count_range(touched, start_date, end_date)
     kept = touched.filter(~in_range(F.col("date"), start_date, end_date))
     new_content = kept.unionByName(b)
-    _overwrite_months(spark, new_content, path)
-    return _count_range(read_price_table(spark, path), start_date, end_date)
+    overwrite_months(spark, new_content, path, touched)
+    return _count_range(read_price_table(spark, path, start_date, end_date), start_date, end_date)
 
 
 def _count_range(df: DataFrame, start_date, end_date) -> int:
@@ -89,10 +102,9 @@ def upsert(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 def upsert_into_store(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Apply `upsert` to the stored table at `path`, rewriting only the batch's months."""
-    stored = read_price_table(spark, path)
-    bm = batch.select(F.date_format("date", "yyyy-MM").alias(MONTH)).distinct()
-    touched = _with_month(stored).join(F.broadcast(bm), MONTH, "left_semi").select(*BAR_COLUMNS)
-    _overwrite_months(spark, upsert(touched, batch), path)
+    months = [r[0] for r in batch.select(F.date_format("date", "yyyy-MM")).distinct().collect()]
+    touched = spark.read.parquet(path).filter(F.col(MONTH).cast("string").isin(months)).select(*BAR_COLUMNS)
+    overwrite_months(spark, upsert(touched, batch), path, touched)
 
 
 def ingest_watermark(stored: DataFrame, default="2000-01-01") -> DataFrame:

@@ -12,6 +12,7 @@ from barwise.plans import backtest as BT
 from barwise.plans import daily as D
 from barwise.plans.panels import Inputs
 from barwise.session import checkpoint_root
+from barwise.schema import BAR_FEED_SCHEMA as S_SCHEMA
 from barwise.sources import store as S
 from barwise.streaming.ingest import stream_ingest_files
 from tests.compare import assert_same
@@ -77,3 +78,35 @@ def test_state_versions_round_trip(spark):
     assert D.state_versions(spark, root).count() == 2
     assert BT.load_state(spark, f"{root}/v0/state").last_idx == 7
     assert loaded.holdings.filter(F.col("ticker") == "AAA").first()["weight"] == 0.5
+
+
+def _bars(spark, rows):
+    """Made-up bars from (ticker, date, close)."""
+    from barwise.schema import BAR_COLUMNS
+    types = {f.name: f.dataType for f in S_SCHEMA}
+    df = spark.createDataFrame(rows, "ticker string, day string, price double")
+    own = {"ticker": F.col("ticker"), "date": F.col("day").cast("date"), "fetched_at": F.lit("2024-12-01").cast("timestamp")}
+    return df.select(*[own.get(c, F.col("price")).cast(types[c]).alias(c) for c in BAR_COLUMNS])
+
+
+def test_months_left_without_rows_are_emptied(spark):
+    path = _fresh(spark, "emptied")
+    S.write_price_table(_bars(spark, [("A", "2024-10-31", 1.0), ("A", "2024-11-04", 2.0), ("B", "2024-12-02", 3.0), ("B", "2025-01-02", 4.0)]), path)
+    # The batch lacks one of the two months.
+    S.replace_range_in_store(spark, path, _bars(spark, [("C", "2024-12-03", 5.0)]), "2024-11-01", "2024-12-31")
+    left = {(r.ticker, str(r.date)) for r in S.read_price_table(spark, path).collect()}
+    assert left == {("A", "2024-10-31"), ("C", "2024-12-03"), ("B", "2025-01-02")}
+    empty = _bars(spark, [("C", "2024-12-03", 5.0)]).limit(0)
+    assert S.replace_range_in_store(spark, path, empty, "2024-12-01", "2024-12-31") == 1
+    assert S.replace_range_in_store(spark, path, empty, "2024-12-01", "2024-12-31", delete_when_empty=True) == 0
+    assert S.read_price_table(spark, path).count() == 2
+    S.upsert_into_store(spark, path, _bars(spark, [("D", "2024-12-03", 6.0)]))
+    S.upsert_into_store(spark, path, _bars(spark, [("E", "2024-12-03", 7.0)]))
+    assert S.read_price_table(spark, path, "2024-12-01", "2024-12-31").count() == 2
+
+
+def test_range_reads_prune_months(spark):
+    path = _fresh(spark, "pruned")
+    S.write_price_table(_bars(spark, [("A", "2024-10-31", 1.0), ("A", "2024-11-04", 2.0)]), path)
+    plan = S.read_price_table(spark, path, "2024-11-01", "2024-11-30")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan
