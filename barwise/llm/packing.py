@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 # Tokens packed at a time; a block ends with at most a few sequences that are not full.
 BLOCK_TOKENS = 4 << 20
 # Words whose ids a worker keeps before it starts afresh.
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 600_000
 KEPT_BYTES = 64
 # A sequence with a larger share of padding than this is cut to powers of two.
 MOST_PADDING = 1 / 64
