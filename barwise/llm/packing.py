@@ -12,6 +12,7 @@ are packed each on their own; an empty table gives no pieces.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,12 +24,23 @@ BLOCK_TOKENS = 4 << 20
 # Words whose ids a worker keeps before it starts afresh.
 CACHE_ENTRIES = 600_000
 KEPT_BYTES = 64
+# Marks that are cut off the end of a word.  Apostrophes and special strings aren't cut.
+END_MARKS = b".,;:!?*#&%$@()[]{}=+-/_~\""
+# Letters of two bytes that are composed already and have one small form.
+LATIN = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+")
 # A sequence with a larger share of padding than this is cut to powers of two.
 MOST_PADDING = 1 / 64
 
 PIECES = "doc_id long, start long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 
 
+def byte_characters() -> str:
+    """The character that stands for each byte in a byte-level vocabulary: itself if printable, else the next from 256."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return "".join(chr(b if b in printable else next(others)) for b in range(256))
+
+
 class RoomTree:
     """A segment tree over free room 0..window: which amounts of room some open sequence has."""
 
@@ -134,17 +146,21 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: in
         # Each task numbers its sequences in a range of its own.
         following = TaskContext.get().partitionId() << 36
 
+        split, characters = tokenizer.model.tokenize, byte_characters()
+
         class Ids(dict):
             def __missing__(self, word: bytes) -> bytes:
-                lower, core = word.lower(), word.rstrip(b".,")
+                lower, core = word.lower(), word.rstrip(END_MARKS)
                 if b"<|" not in word and lower != word:
                     # Case is dropped, but special strings have it.
                     ids = self[lower]
-                elif core != word and core[-1:].isalnum():
+                elif core != word and (core[-1:].isalnum() or LATIN.fullmatch(core.decode())):
                     # Letters and marks are never joined.
                     ids = self[core] + self[word[len(core):]]
                 elif word.isalpha():
-                    ids = np.array([t.id for t in tokenizer.model.tokenize(word.decode())], "<u4").tobytes()
+                    ids = np.array([t.id for t in split(word.decode())], "<u4").tobytes()
+                elif LATIN.fullmatch(word.decode()):
+                    ids = np.array([t.id for t in split(word.decode("latin-1").translate(characters))], "<u4").tobytes()
                 else:
                     ids = np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
                 if len(word) <= KEPT_BYTES:
