@@ -280,7 +280,9 @@ dr AS (SELECT ticker, date, CASE WHEN lag(close) OVER w <> 0 THEN close / lag(cl
 # The history panel of the momentum book: labelled rows 2015-2025 of the liquid panel, with
 # tech_mom_21d clipped per date to its 2nd-98th percentiles and gaps filled with the date's
 # median when the date has more than five values (else filled with 0), from 2021-01-01, with
-# each row's return against the ticker's previous clean bar.
+# each row's return against the ticker's previous clean bar, clipped to the pooled bounds of the
+# training rows: those before 2020 after the label trim at three standard deviations per split,
+# clipped per date to their 1st-99th percentiles.
 HISTORY_CTES = FACTOR_CTES + """,
 labelled AS (
   SELECT ticker, date, tech_mom_21d AS x,
@@ -294,16 +296,25 @@ prepared AS (
          CASE WHEN q.n > 5 THEN (CASE WHEN m.x IS NULL THEN q.med ELSE greatest(least(m.x, q.hi), q.lo) END)
               ELSE coalesce(m.x, 0.0) END AS tech_mom_21d
   FROM model m JOIN q USING (date)),
+sp AS (SELECT ticker, date, target_21d, tech_mom_21d,
+              CASE WHEN date < DATE '2020-01-01' THEN 'train' ELSE 'test' END AS split FROM prepared),
+trimmed AS (SELECT * FROM sp
+            WHERE abs(target_21d) < 3 * (SELECT stddev_samp(target_21d) FROM sp s2 WHERE s2.split = sp.split)),
+tq AS (SELECT date, quantile_cont(tech_mom_21d, 0.01) AS lo, quantile_cont(tech_mom_21d, 0.99) AS hi
+       FROM trimmed WHERE split = 'train' GROUP BY date),
+train AS (SELECT t.*, greatest(least(t.tech_mom_21d, q.hi), q.lo) AS x FROM trimmed t JOIN tq q USING (date)
+          WHERE t.split = 'train' AND t.tech_mom_21d IS NOT NULL),
+pooled AS (SELECT quantile_cont(x, 0.01) AS lo, quantile_cont(x, 0.99) AS hi FROM train),
 dr AS (SELECT ticker, date, CASE WHEN lag(close) OVER w <> 0 THEN close / lag(close) OVER w - 1 END AS daily_return
        FROM clean WINDOW w AS (PARTITION BY ticker ORDER BY date)),
-hist AS (SELECT p.*, dr.daily_return FROM prepared p LEFT JOIN dr USING (ticker, date)
-         WHERE p.date >= DATE '2021-01-01'),
-gates AS (SELECT date, count(*) FILTER (WHERE daily_return IS NOT NULL AND tech_mom_21d IS NOT NULL)::BIGINT AS n_rows
-          FROM hist GROUP BY date),
+hist AS (SELECT p.ticker, p.date, p.target_21d, dr.daily_return,
+                greatest(least(p.tech_mom_21d, (SELECT hi FROM pooled)), (SELECT lo FROM pooled)) AS tech_mom_21d
+         FROM prepared p JOIN dr USING (ticker, date)
+         WHERE p.date >= DATE '2021-01-01' AND dr.daily_return IS NOT NULL AND p.tech_mom_21d IS NOT NULL),
+gates AS (SELECT date, count(*)::BIGINT AS n_rows FROM hist GROUP BY date),
 sched AS (SELECT date, n_rows, n_rows >= 20 AS active, row_number() OVER (ORDER BY date)::BIGINT AS session_idx
           FROM gates),
-complete AS (SELECT h.* FROM hist h JOIN sched s USING (date)
-             WHERE s.active AND h.daily_return IS NOT NULL AND h.tech_mom_21d IS NOT NULL),
+complete AS (SELECT h.* FROM hist h JOIN sched s USING (date) WHERE s.active),
 dec AS (SELECT ticker, date, ntile(10) OVER (PARTITION BY date ORDER BY tech_mom_21d, ticker) AS decile FROM complete)"""
 
 SESSION_GATES_SQL = _with(HISTORY_CTES, "SELECT date, n_rows, active FROM sched")
@@ -315,10 +326,7 @@ SLICE_POSITIONS_SQL = _with(HISTORY_CTES, """SELECT date, ticker,
 FROM dec WHERE decile IN (1, 10)""")
 TIME_SPLIT_SQL = _with(HISTORY_CTES, """SELECT ticker, date, CASE WHEN date < DATE '2020-01-01' THEN 'train' ELSE 'test' END AS split
 FROM prepared""")
-LABEL_OUTLIER_TRIM_SQL = _with(HISTORY_CTES + """,
-sp AS (SELECT ticker, date, target_21d, CASE WHEN date < DATE '2020-01-01' THEN 'train' ELSE 'test' END AS split
-       FROM prepared)""", """SELECT ticker, date, split, target_21d FROM sp
-WHERE abs(target_21d) < 3 * (SELECT stddev_samp(target_21d) FROM sp s2 WHERE s2.split = sp.split)""")
+LABEL_OUTLIER_TRIM_SQL = _with(HISTORY_CTES, "SELECT ticker, date, split, target_21d FROM trimmed")
 
 LIVE_SIGNAL_SNAPSHOT_SQL = _with(FACTOR_CTES + """,
 day AS (SELECT max(date) AS d FROM (SELECT date FROM ts WHERE tech_mom_21d IS NOT NULL
@@ -334,19 +342,8 @@ pos AS (SELECT date, ticker, CASE WHEN decile = 10 THEN 0.5 / count(*) OVER (PAR
   (row_number() OVER (ORDER BY abs(weight) DESC, ticker))::INTEGER AS rank
 FROM pos""")
 
-# The test panel scored by tech_mom_21d: labels trimmed at three standard deviations per split,
-# training rows clipped per date to their 1st-99th percentiles, pooled bounds of those, and
-# test rows clipped to the pooled bounds.
+# The test panel scored by tech_mom_21d: trimmed test rows clipped to the pooled training bounds.
 TEST_PANEL_CTES = HISTORY_CTES + """,
-sp AS (SELECT ticker, date, target_21d, tech_mom_21d,
-              CASE WHEN date < DATE '2020-01-01' THEN 'train' ELSE 'test' END AS split FROM prepared),
-trimmed AS (SELECT * FROM sp
-            WHERE abs(target_21d) < 3 * (SELECT stddev_samp(target_21d) FROM sp s2 WHERE s2.split = sp.split)),
-tq AS (SELECT date, quantile_cont(tech_mom_21d, 0.01) AS lo, quantile_cont(tech_mom_21d, 0.99) AS hi
-       FROM trimmed WHERE split = 'train' GROUP BY date),
-train AS (SELECT t.*, greatest(least(t.tech_mom_21d, q.hi), q.lo) AS x FROM trimmed t JOIN tq q USING (date)
-          WHERE t.split = 'train' AND t.tech_mom_21d IS NOT NULL),
-pooled AS (SELECT quantile_cont(x, 0.01) AS lo, quantile_cont(x, 0.99) AS hi FROM train),
 test AS (SELECT t.ticker, t.date, t.target_21d,
                 greatest(least(t.tech_mom_21d, (SELECT hi FROM pooled)), (SELECT lo FROM pooled)) AS score
          FROM trimmed t WHERE t.split = 'test' AND t.tech_mom_21d IS NOT NULL),

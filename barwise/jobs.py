@@ -27,7 +27,6 @@ from barwise.operators.portfolio import final_state, weight_labels as _labels
 from barwise.operators.preprocess import (
     clip_bounds_fit as _bounds_fit,
     clip_bounds_fit_approx as _bounds_fit_approx,
-    clip_bounds_apply as _bounds_apply,
     label_outlier_trim as _trim,
     time_split as _split,
 )
@@ -36,11 +35,10 @@ from barwise.plans import backtest as BT
 from barwise.plans import daily as D
 from barwise.plans import live as L
 from barwise.plans.panels import (
-    COMPLETE_COLUMNS,
     FACTOR_INPUTS,
     MOMENTUM_FACTORS,
     Inputs,
-    history_panel,
+    history_panel as _history_panel,
     prepared_panel,
     research_factor_panel,
 )
@@ -395,16 +393,16 @@ def factor_research_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _history(spark, data_dir, factors=FACTOR_COLUMNS):
-    clean = _clean(spark, data_dir, FACTOR_INPUTS)
-    fp = research_factor_panel(clean, factors=factors)
-    return clean, materialize(history_panel(prepared_panel(fp, factors), clean, HISTORY_START), "history")
+    """The history panel and the pooled training bounds it is clipped to."""
+    clean, fp = _panels(spark, data_dir, factors)
+    prepared, _, _, bounds = model_inputs(fp, SPLIT_DATE, factors)
+    return materialize(_history_panel(prepared, clean, bounds, HISTORY_START, factors), "history"), bounds
 
 
 def ensemble_score(spark: SparkSession, data_dir: str) -> DataFrame:
     clean, fp = _panels(spark, data_dir)
     r = train_models(fp, SPLIT_DATE)
-    hist = history_panel(r.prepared, clean, HISTORY_START).dropna(subset=FACTOR_COLUMNS)
-    return M.ensemble_score(_bounds_apply(hist, r.bounds), r.ensemble())
+    return M.ensemble_score(_history_panel(r.prepared, clean, r.bounds, HISTORY_START), r.ensemble())
 
 
 def _test_momentum(spark, data_dir):
@@ -427,7 +425,7 @@ def long_short_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- the book
 
 def _momentum_setup(spark, data_dir):
-    _, hist = _history(spark, data_dir, MOMENTUM_FACTORS)
+    hist, _ = _history(spark, data_dir, MOMENTUM_FACTORS)
     return BT.book_setup(hist, "tech_mom_21d", H, MIN_NAMES)
 
 
@@ -480,9 +478,8 @@ def momentum_slice_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def slice_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     clean, fp = _panels(spark, data_dir)
     r = train_models(fp, SPLIT_DATE)
-    hist = materialize(history_panel(r.prepared, clean, HISTORY_START))
-    scores = M.ensemble_score(_bounds_apply(hist.dropna(subset=COMPLETE_COLUMNS), r.bounds), r.ensemble())
-    book = BT.run_history_book(BT.book_setup(hist, scores, H, MIN_NAMES), H)
+    hist = materialize(_history_panel(r.prepared, clean, r.bounds, HISTORY_START), "history")
+    book = BT.run_history_book(BT.book_setup(hist, M.ensemble_score(hist, r.ensemble()), H, MIN_NAMES), H)
     out = run_dir(spark, "slice_backtest")
     write_research(spark, r, f"{out}/model")
     BT.save_book(spark, book, out, H)
@@ -555,27 +552,39 @@ def export_validation_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- incremental
 
 def _extension(spark, data_dir):
+    """Extend the momentum book by the sessions of the end-of-day ingest; also the saved state's folder."""
     inp = Inputs.read(spark, data_dir)
     root = run_dir(spark, "portfolio_extend")
     store = f"{root}/prices"
     S.write_price_table(inp.clean(), store)
     D.eod_ingest(spark, store, inp.bar_reloads, inp.universe(), AS_OF)
-    book = _momentum_book(spark, data_dir)
-    state = BT.save_book(spark, book, f"{root}/baseline", H)
-    clean = _clean(spark, data_dir, FACTOR_INPUTS)
     # The momentum score needs only its own training bound; other factors pass through unclipped.
-    fp = research_factor_panel(clean, factors=MOMENTUM_FACTORS)
-    _, _, _, bounds = model_inputs(fp, SPLIT_DATE, MOMENTUM_FACTORS)
-    return D.extend_book(spark, S.read_price_table(spark, store), state, bounds, TARGET_DATE,
-                         basis="adjusted", out_dir=f"{root}/extension")
+    hist, bounds = _history(spark, data_dir, MOMENTUM_FACTORS)
+    book = BT.run_history_book(BT.book_setup(hist, "tech_mom_21d", H, MIN_NAMES), H)
+    saved = f"{root}/state"
+    D.write_baseline(spark, final_state(book, H), book.results, _labels(book.weights), saved)
+    state, version = D.load_latest_state(spark, saved)
+    ext = D.extend_book(spark, S.read_price_table(spark, store), state, bounds, TARGET_DATE,
+                        basis="adjusted", out_dir=f"{root}/extension")
+    D.commit_extension(spark, ext, saved, version)
+    return ext, saved
 
 
 def portfolio_extend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _extension(spark, data_dir).results
+    return _extension(spark, data_dir)[0].results
+
+
+def weight_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All position weights after an extension: the stored ones and those of each new session."""
+    from barwise.sources.export import export_weights_csv as _export
+    _, saved = _extension(spark, data_dir)
+    weights = D.load_weights(spark, saved, D.load_latest_state(spark, saved)[1])
+    _export(spark, weights, run_dir(spark, "weight_history"))
+    return weights
 
 
 def extension_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    ext = _extension(spark, data_dir)
+    ext, _ = _extension(spark, data_dir)
     return R.extension_stats(ext.results, ext.final_value)
 
 
@@ -605,9 +614,10 @@ def live_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "state_roundtrip")
     book = _momentum_book(spark, data_dir)
-    D.write_baseline(spark, final_state(book, H), book.results, root)
+    weights = _labels(book.weights)
+    D.write_baseline(spark, final_state(book, H), book.results, weights, root)
     state, version = D.load_latest_state(spark, root)
-    D.commit_state(spark, state, book.results, root)
+    D.commit_state(spark, state, book.results, weights, root)
     return D.state_versions(spark, root)
 
 
@@ -627,6 +637,39 @@ def daily_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- preparation steps
 
+def _with_factor_array(panel: DataFrame, *columns: str) -> DataFrame:
+    return panel.select(*KEYS, *columns, F.array(*FACTOR_COLUMNS).alias("factors"))
+
+
+def factor_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every screened bar with its close, label and 58 factors; non-finite factors are null."""
+    from barwise.operators.preprocess import finite_or_null
+    _, fp = _panels(spark, data_dir)
+    return _with_factor_array(finite_or_null(fp), "close", LABEL)
+
+
+def train_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the models are fitted on."""
+    return _with_factor_array(_train(spark, data_dir, with_test=False)[1], LABEL)
+
+
+def test_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the models are judged on."""
+    return _with_factor_array(_train(spark, data_dir)[2], LABEL)
+
+
+def history_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the history books trade and the ensemble scores."""
+    return _with_factor_array(_history(spark, data_dir)[0], LABEL, "daily_return")
+
+
+def factor_ic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each factor ranks names by their later return, day by day."""
+    from barwise.operators.preprocess import finite_or_null
+    _, fp = _panels(spark, data_dir)
+    return R.factor_ic_report(finite_or_null(fp), FACTOR_COLUMNS, LABEL, MIN_NAMES)
+
+
 def model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled rows 2015-2025 of the factor panel with non-finite factor values nulled."""
     from barwise.operators.preprocess import finite_or_null, model_dataset as _dataset

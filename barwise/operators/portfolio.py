@@ -143,7 +143,8 @@ def run_book(schedule: DataFrame, positions: DataFrame, returns: DataFrame, h: i
              .groupBy("date").agg(F.count("*").alias("_np")))
     results = (schedule.join(totals.select("date", "portfolio_return"), "date")
                .join(n_pos, "date", "left")
-               .select("date", "portfolio_return", F.col("slice").alias("rebalanced_slice"),
+               .select("date", F.when(F.col("active"), F.col("portfolio_return")).otherwise(F.lit(0.0)).alias("portfolio_return"),
+                       F.col("slice").alias("rebalanced_slice"),
                        F.when(F.col("active"), F.coalesce(F.col("_np"), F.lit(0))).otherwise(F.lit(0))
                        .cast("long").alias("n_positions"),
                        (~F.col("active")).alias("data_issue")))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,3 +126,31 @@ def extension_stats(new_results: DataFrame, final_value) -> DataFrame:
     return s.select("n_days", F.when(has, F.col("extension_return")).alias("extension_return"),
                     F.when(has, vol).alias("volatility"), F.when(has, sharpe).alias("sharpe"),
                     F.when(has, fv).cast("double").alias("final_value"))
+
+
+def factor_ic_report(panel: DataFrame, factors, label: str, min_names: int = 20) -> DataFrame:
+    """Rank correlation of each factor with the label per date, summarised over dates.
+
+    A date counts for a factor with at least `min_names` rows that have both values, unless one of
+    them is equal on all rows.  Tied values share their average rank.  A group is one day's names.
+    """
+    factors = list(factors)
+
+    def daily(day: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        for f in factors:
+            both = day.loc[day[f].notna(), [f, label]]
+            if len(both) >= min_names and both[f].nunique() > 1 and both[label].nunique() > 1:
+                x, y = both[f].rank().to_numpy(), both[label].rank().to_numpy()
+                rows.append((f, float(np.corrcoef(x, y)[0, 1])))
+        return pd.DataFrame(rows, columns=["factor", "ic"])
+
+    labelled = panel.filter(F.col(label).isNotNull()).select("date", label, *factors)
+    ics = labelled.groupBy("date").applyInPandas(daily, "factor string, ic double")
+    names = panel.sparkSession.createDataFrame([(f,) for f in factors], "factor string")
+    stats = ics.groupBy("factor").agg(
+        F.count("*").alias("n_dates"), F.avg("ic").alias("mean_ic"), F.stddev_samp("ic").alias("ic_sd"),
+        F.avg((F.col("ic") > 1e-9).cast("double")).alias("hit_rate"))
+    return names.join(stats, "factor", "left").select(
+        "factor", F.coalesce("n_dates", F.lit(0)).cast("long").alias("n_dates"), "mean_ic", "ic_sd",
+        F.when(F.col("ic_sd") != 0, F.col("mean_ic") / F.col("ic_sd")).alias("ic_ir"), "hit_rate")

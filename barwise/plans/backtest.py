@@ -17,7 +17,6 @@ from barwise.operators.portfolio import (
     slice_schedule,
     weight_labels,
 )
-from barwise.plans.panels import complete_columns
 from barwise.session import materialize
 
 
@@ -29,21 +28,17 @@ class BookSetup:
 
 
 def book_setup(history: DataFrame, score: DataFrame | str = "tech_mom_21d", h: int = 21,
-               min_names: int = 20, factors=None) -> BookSetup:
-    """Sessions, gates and the new positions of each active session.
+               min_names: int = 20) -> BookSetup:
+    """Sessions, gates and the new positions of each active session of a history panel.
 
     `score` names a panel column, or is a (ticker, date, score) DataFrame joined onto the
     complete rows (as a model's predictions are).
     """
-    factors = [c for c in history.columns if c.startswith("tech_")] if factors is None else factors
-    needed = complete_columns(factors)
-    gates = session_gates(history, min_names, needed)
-    schedule = materialize(slice_schedule(gates, h))
-    complete = history.dropna(subset=needed)
+    schedule = materialize(slice_schedule(session_gates(history, min_names), h))
     if isinstance(score, str):
-        complete = complete.withColumn("score", F.col(score))
+        complete = history.withColumn("score", F.col(score))
     else:
-        complete = complete.join(score.select("ticker", "date", F.col(score.columns[-1]).alias("score")),
+        complete = history.join(score.select("ticker", "date", F.col(score.columns[-1]).alias("score")),
                                  ["ticker", "date"], "left")
     active = schedule.filter("active").select("date")
     positions = slice_positions(complete.join(F.broadcast(active), "date", "left_semi"))

@@ -25,6 +25,8 @@ from barwise.operators.portfolio import (
     slice_schedule,
     weight_labels,
 )
+from barwise.operators.preprocess import live_preprocess
+from barwise.operators.reports import history_append
 from barwise.operators.returns import session_returns
 from barwise.plans import backtest as BT
 from barwise.plans import live as L
@@ -94,9 +96,10 @@ def extend_book(spark: SparkSession, clean: DataFrame, state: BookState, bounds:
     end = F.date_sub(F.lit(target_date).cast("date"), 1)
     new = cal.filter((F.col("date") > F.lit(state.last_date).cast("date")) & (F.col("date") <= end))
     new = materialize(new.select("date"))
-    raw = materialize(L.live_factors(clean, new, basis))
-    from barwise.operators.preprocess import live_preprocess
-    prepared = materialize(live_preprocess(raw, bounds))
+    # Only the factors that the score reads; the optimizer drops the windows of the others.
+    factors = ["tech_mom_21d"] if scorer is None else list(scorer.coef)
+    raw = materialize(L.live_factors(clean, new, basis).select("ticker", "date", *factors))
+    prepared = materialize(live_preprocess(raw, bounds, factors))
     gates = L.live_gates(clean, new, raw, prepared, basis, min_factor_rows=min_names)
     schedule = materialize(slice_schedule(gates, state.h, state.last_idx))
     if scorer is None:
@@ -136,13 +139,14 @@ def _commit_log(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def write_baseline(spark: SparkSession, state: BookState, results: DataFrame, root: str) -> None:
+def write_baseline(spark: SparkSession, state: BookState, results: DataFrame, weights: DataFrame, root: str) -> None:
     """Write the baseline state once; an existing committed baseline is left untouched."""
     log = _commit_log(spark, root)
     if log is not None and log.filter(F.col("version") == 0).count() > 0:
         return
     BT.save_state(spark, state, f"{root}/v0/state")
     results.write.mode("overwrite").parquet(f"{root}/v0/daily_results")
+    weights.write.mode("overwrite").parquet(f"{root}/v0/aggregate_weights")
     _append_commit(spark, root, 0, state)
 
 
@@ -167,12 +171,29 @@ def load_history(spark: SparkSession, root: str, version: int) -> DataFrame:
     return spark.read.parquet(f"{root}/v{version}/daily_results")
 
 
-def commit_state(spark: SparkSession, state: BookState, history: DataFrame, root: str) -> int:
-    """Write a new version (state and full result history) and commit it last."""
+def load_weights(spark: SparkSession, root: str, version: int) -> DataFrame:
+    return spark.read.parquet(f"{root}/v{version}/aggregate_weights")
+
+
+def commit_extension(spark: SparkSession, ext: Extension, root: str, version: int) -> int:
+    """Commit an extended book with its results and weights added to those of `version`.
+
+    Without a new session nothing is written, and `version` stays the latest.
+    """
+    if ext.results.isEmpty():
+        return version
+    results = history_append(load_history(spark, root, version), ext.results)
+    weights = load_weights(spark, root, version).unionByName(weight_labels(ext.weights))
+    return commit_state(spark, ext.state, results, weights, root)
+
+
+def commit_state(spark: SparkSession, state: BookState, history: DataFrame, weights: DataFrame, root: str) -> int:
+    """Write a new version (state, full history of results and of weights) and commit it last."""
     _, v = load_latest_state(spark, root)
     nv = 0 if v is None else v + 1
     BT.save_state(spark, state, f"{root}/v{nv}/state")
     history.write.mode("overwrite").parquet(f"{root}/v{nv}/daily_results")
+    weights.write.mode("overwrite").parquet(f"{root}/v{nv}/aggregate_weights")
     _append_commit(spark, root, nv, state)
     return nv
 
@@ -195,8 +216,7 @@ def daily_update(spark: SparkSession, inputs, root: str, target_date, as_of, h:
     extension and exports succeeded.
     """
     from barwise.plans.research import model_inputs
-    from barwise.operators.reports import history_append
-    from barwise.plans.panels import MOMENTUM_FACTORS, history_panel, prepared_panel, research_factor_panel
+    from barwise.plans.panels import MOMENTUM_FACTORS, history_panel, research_factor_panel
     from barwise.sources.export import export_validation_parquet, export_weights_csv
     from barwise.operators.returns import weights_with_returns
 
@@ -218,13 +238,12 @@ def daily_update(spark: SparkSession, inputs, root: str, target_date, as_of, h:
         base_clean = inputs.clean()
         # The book's momentum score needs one factor and its training bound.
         fp = research_factor_panel(base_clean, factors=MOMENTUM_FACTORS)
-        _, _, _, bounds = model_inputs(fp, split_date, MOMENTUM_FACTORS)
+        prepared, _, _, bounds = model_inputs(fp, split_date, MOMENTUM_FACTORS)
         state, version = load_latest_state(spark, state_root)
         if state is None:
-            hist = materialize(history_panel(prepared_panel(fp, MOMENTUM_FACTORS), base_clean, history_start))
+            hist = materialize(history_panel(prepared, base_clean, bounds, history_start, MOMENTUM_FACTORS))
             book = BT.run_history_book(BT.book_setup(hist, "tech_mom_21d", h, min_names), h)
-            history = materialize(book.results)
-            write_baseline(spark, final_state(book, h), history, state_root)
+            write_baseline(spark, final_state(book, h), book.results, weight_labels(book.weights), state_root)
             state, version = load_latest_state(spark, state_root)
         history = load_history(spark, state_root, version)
         steps.append(("restore", True, f"version {version}, last date {state.last_date}"))
@@ -235,16 +254,15 @@ def daily_update(spark: SparkSession, inputs, root: str, target_date, as_of, h:
         else:
             ext = extend_book(spark, clean, state, bounds, target_date, "adjusted", f"{root}/extension",
                               min_names=min_names)
-            new_hist = history_append(history, ext.results)
             steps.append(("extend", True, f"{ext.results.count()} new sessions"))
-            labelled = weight_labels(ext.weights)
-            csv = export_weights_csv(spark, labelled, f"{root}/exports").collect()
+            all_weights = load_weights(spark, state_root, version).unionByName(weight_labels(ext.weights))
+            csv = export_weights_csv(spark, all_weights, f"{root}/exports").collect()
             steps.append(("export_csv", True, f"{len(csv)} files"))
             if ext.weights.limit(1).count() > 0:
                 wr = weights_with_returns(ext.weights, clean)
                 export_validation_parquet(spark, wr, f"{root}/exports").count()
             steps.append(("export_validation", True, "written"))
-            nv = commit_state(spark, ext.state, new_hist, state_root)
+            nv = commit_extension(spark, ext, state_root, version)
             steps.append(("save_state", True, f"version {nv}"))
         verdict = Q.bars_quality_verdict(clean).first()
         steps.append(("check", verdict["status"] == "healthy", verdict["summary"]))

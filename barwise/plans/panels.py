@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from barwise.operators.factors import factor_panel
 from barwise.operators.preprocess import (
+    clip_bounds_apply,
+    complete_cases,
     finite_or_null,
     missing_share_filter,
     model_dataset,
@@ -78,19 +80,19 @@ def prepared_panel(fp: DataFrame, factors=FACTOR_COLUMNS) -> DataFrame:
     return missing_share_filter(imputed, factors)
 
 
-COMPLETE_COLUMNS = ["daily_return", *FACTOR_COLUMNS]
-
 # Factors a score-only book needs.  Each factor is winsorised and imputed on its own and every
 # factor is filled by the imputation, so a history row's completeness depends only on its label
 # and return: the narrow panel gives the same rows and scores as the full one.
 MOMENTUM_FACTORS = ["tech_mom_21d"]
 
 
-def complete_columns(factors=FACTOR_COLUMNS) -> list[str]:
-    return ["daily_return", *factors]
-
+def history_panel(prepared: DataFrame, clean: DataFrame, bounds, start="2021-01-01",
+                  factors=FACTOR_COLUMNS) -> DataFrame:
+    """Complete prepared rows from `start`, as every history book and the ensemble score read them.
 
-def history_panel(prepared: DataFrame, clean: DataFrame, start="2021-01-01") -> DataFrame:
-    """Prepared rows from `start` with each bar's daily return from the unscreened bars."""
+    Each row has its bar's daily return from the unscreened bars; rows without a return, label or
+    factor are dropped, then the factors are clipped to the pooled training `bounds`.
+    """
     rows = prepared.filter(F.col("date") >= F.lit(start).cast("date"))
-    return attach_returns(rows, daily_returns(clean, start_date=start))
+    rows = attach_returns(rows, daily_returns(clean, start_date=start))
+    return clip_bounds_apply(complete_cases(rows, ["daily_return", LABEL, *factors]), bounds, factors)

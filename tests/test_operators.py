@@ -149,3 +149,14 @@ def test_cross_section_median_even_count(spark):
     out = cross_section_factors(df, keep_market=True).collect()
     assert {r["market_return_21d"] for r in out} == {3.0}
     assert {r["ticker"]: r["tech_rs_rank"] for r in out} == {r["ticker"]: r["tech_mom_rank_21d"] for r in out}
+
+
+def test_factor_ic_report_ranks_each_day(spark):
+    from barwise.operators.reports import factor_ic_report
+    # Made-up values: `up` orders like the label, `down` against it, `flat` is equal on all rows.
+    rows = [(f"2024-01-0{d}", float(i), -float(i) ** 3, 1.0, None if i else 1.0, float(i * d)) for d in (1, 2) for i in range(5)]
+    df = spark.createDataFrame(rows, "day string, up double, down double, flat double, rare double, y double")
+    got = {r["factor"]: r for r in factor_ic_report(df.withColumn("date", F.col("day").cast("date")), ["up", "down", "flat", "rare"], "y", 3).collect()}
+    assert got["up"]["n_dates"] == 2 and abs(got["up"]["mean_ic"] - 1) < 1e-12 and got["up"]["hit_rate"] == 1
+    assert abs(got["down"]["mean_ic"] + 1) < 1e-12 and got["down"]["hit_rate"] == 0
+    assert got["flat"]["n_dates"] == got["rare"]["n_dates"] == 0 and got["flat"]["mean_ic"] is None

@@ -66,13 +66,15 @@ def test_state_versions_round_trip(spark):
     holdings = spark.createDataFrame([(1, "AAA", 0.5, None), (1, "BBB", -0.5, None)],
                                      "slice int, ticker string, weight double, formed_date date")
     results = spark.createDataFrame([], "date date, portfolio_return double")
-    state =BookState(values, holdings, 7, 3, dt.date(2024, 1, 5))
-    D.write_baseline(spark, state, results, root)
-    D.write_baseline(spark, state, results, root)          # write-once: no second baseline
+    weights = spark.createDataFrame([("AAA", 0.5)], "ticker string, aggregate_weight double")
+    state = BookState(values, holdings, 7, 3, dt.date(2024, 1, 5))
+    D.write_baseline(spark, state, results, weights, root)
+    D.write_baseline(spark, state, results, weights, root)          # write-once: no second baseline
     loaded, version = D.load_latest_state(spark, root)
     assert version == 0 and loaded.last_idx == 7 and loaded.h == 3 and loaded.last_date == dt.date(2024, 1, 5)
     assert sorted(r["value"] for r in loaded.values.collect()) == [1.0 / 3] * 3
-    nv = D.commit_state(spark, BookState(values, holdings, 9, 3, dt.date(2024, 1, 9)), results, root)
+    nv = D.commit_state(spark, BookState(values, holdings, 9, 3, dt.date(2024, 1, 9)), results, weights, root)
+    assert D.load_weights(spark, root, nv).collect() == weights.collect()
     latest, v = D.load_latest_state(spark, root)
     assert nv == 1 and v == 1 and latest.last_idx == 9
     assert D.state_versions(spark, root).count() == 2
