@@ -8,7 +8,6 @@ depends on a Unicode version.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +15,8 @@ from pandas.util import hash_array
 
 # Text handled at a time inside a task; one text may be longer and is then handled alone.
 CHUNK_BYTES = 8 << 20
+# Text whose words are held as objects at a time; they take several times its size.
+HASHED_BYTES = 1 << 20
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -40,11 +41,20 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BY
 
 def hashed_words(texts: list[bytes | None], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word of all texts in turn, and the number of words of each text."""
-    split = [(t.lower() if lower else t).split() if t else [] for t in texts]
-    counts = np.fromiter(map(len, split), dtype=np.int64, count=len(split))
-    words = np.empty(int(counts.sum()), dtype=object)
-    words[:] = list(chain.from_iterable(split))
-    return hash_array(words), counts
+    counts, hashes, held = np.zeros(len(texts), np.int64), [np.zeros(0, np.uint64)], []
+    size = 0
+    for i, t in enumerate(texts):
+        if t:
+            words = (t.lower() if lower else t).split()
+            counts[i] = len(words)
+            held += words
+            size += len(t)
+        if held and (size >= HASHED_BYTES or i + 1 == len(texts)):
+            words = np.empty(len(held), dtype=object)
+            words[:] = held
+            hashes.append(hash_array(words))
+            held, size = [], 0
+    return np.concatenate(hashes), counts
 
 
 def mix(h: np.ndarray) -> np.ndarray:
