@@ -2,7 +2,8 @@
 
 Four kinds of evidence are multiplied, by Bayes' rule:
 
-- the text: likelihoods of its three-byte runs, learnt from labelled texts;
+- the text: likelihoods of its three-byte runs, learnt from labelled texts.  Every labelled language is learnt; the
+  fewer texts it has, the more its likelihoods are smoothed with those of all languages together;
 - the language that the markup or the metadata declares, weighed by how often such a declaration
   is right for texts of each language;
 - the suffix of the address and the host: the share of each language among the texts there.  Shares of a host
@@ -29,8 +30,8 @@ from ..session import materialize
 from .words import chunks
 
 BUCKETS = 1 << 16
-# Languages that fewer labelled texts than this share have aren't learnt.
-LEAST_SHARE = 0.001
+# Languages whose counts a task holds before it passes them on.
+HELD = 200
 # Runs of a text aren't independent: however long it is, it weighs as much as so many that are.
 MOST_RUNS = 60.0
 # How many texts of the level above weigh as much as the texts of a host, domain or suffix.
@@ -57,27 +58,42 @@ def _runs(texts: list) -> tuple[np.ndarray, np.ndarray]:
 
 def learn(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages, and the log-probability of each bucket in each, from columns `text` and `language`."""
-    sizes = labelled.where("language is not null").groupBy("language").count()
-    total = sizes.agg(F.sum("count")).first()[0] or 0
-    # At most 1 / LEAST_SHARE languages.
-    names = sorted(r[0] for r in sizes.where(F.col("count") >= total * LEAST_SHARE).select("language").collect())
+    labelled = labelled.where("language is not null")
+    names = sorted(r[0] for r in labelled.select("language").distinct().collect())
+    places = {name: k for k, name in enumerate(names)}
+
+    def cells(found: dict) -> pa.RecordBatch:
+        used = {k: np.flatnonzero(n) for k, n in found.items()}
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate([k * BUCKETS + u for k, u in used.items()])),
+                                           pa.array(np.concatenate([found[k][u] for k, u in used.items()]))], names=["cell", "n"])
 
     def count(batches) -> Iterator:
-        found = np.zeros((len(names), BUCKETS), np.int64)
+        found: dict[int, np.ndarray] = {}
         for part in chunks(batches, "text"):
-            run, of = _runs(part.column("text").to_pylist())
-            language = np.array([names.index(x) for x in part.column("language").to_pylist()])
-            found += np.bincount(language[of] * BUCKETS + run, minlength=found.size).reshape(found.shape)
-        used = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found.ravel()[used])], names=["cell", "n"])
-
-    out = np.full((len(names), BUCKETS), 0.01)
-    if names:
-        rows = (labelled.where(F.col("language").isin(names)).select(F.col("text").cast("binary").alias("text"), "language")
-                .mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")))
-        for row in rows.toLocalIterator():
-            out.ravel()[row.cell] += row.n
-    return names, np.log(out / out.sum(axis=1, keepdims=True))
+            language = np.array([places[x] for x in part.column("language").to_pylist()])
+            order = np.argsort(language, kind="stable")
+            run, of = _runs(part.column("text").take(pa.array(order)).to_pylist())
+            language = language[order]
+            first = np.flatnonzero(np.diff(language, prepend=-1))
+            cuts = [*np.searchsorted(of, first).tolist(), len(run)]
+            for k, a, b in zip(language[first].tolist(), cuts, cuts[1:]):
+                found[k] = found.get(k, 0) + np.bincount(run[a:b], minlength=BUCKETS)
+                if len(found) == HELD:
+                    yield cells(found)
+                    found = {}
+        if found:
+            yield cells(found)
+
+    rows = (labelled.select(F.col("text").cast("binary").alias("text"), "language")
+            .mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
+    out = np.zeros((len(names), BUCKETS))
+    out.ravel()[rows["cell"].to_numpy()] = rows["n"].to_numpy()
+    # Texts without runs teach nothing.
+    learnt = out.any(axis=1)
+    names, out = [x for x, known in zip(names, learnt) if known], out[learnt]
+    # What a language hasn't shown yet is as probable as its different runs are many among all its runs (Witten and Bell).
+    shared, kinds = out.sum(axis=0) + 1, (out > 0).sum(axis=1, keepdims=True)
+    return names, np.log((out + kinds * (shared / shared.sum())) / (out.sum(axis=1, keepdims=True) + kinds))
 
 
 def _levels(host: Column) -> list[Column]:
@@ -86,6 +102,12 @@ def _levels(host: Column) -> list[Column]:
     return [F.when(F.size(parts) > 1, F.element_at(parts, -1)), F.when(F.size(parts) > 2, F.array_join(F.slice(parts, -2, 2), ".")), host]
 
 
+def normalised(scores: np.ndarray) -> np.ndarray:
+    """Probabilities in proportion to the exponentials of each row."""
+    weights = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return weights / weights.sum(axis=1, keepdims=True)
+
+
 def identify_languages(rows: DataFrame, names: list[str], model: np.ndarray, keys: list[str]) -> DataFrame:
     """Judge `rows`, which have `keys` and the columns `text`, `declared` and `host`.
 
@@ -97,7 +119,8 @@ def identify_languages(rows: DataFrame, names: list[str], model: np.ndarray, key
 
     @F.arrow_udf("array<double>")
     def evidence(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        """The text's log-likelihood for each language, and last whether it fits the best beyond chance."""
+        """The text's log-likelihood for each language, their probabilities by the text alone, and last whether it
+        fits the best beyond chance."""
         model = shared.value
         for part in texts:
             values = part.to_pylist()
@@ -109,48 +132,52 @@ def identify_languages(rows: DataFrame, names: list[str], model: np.ndarray, key
                 size = np.bincount(of, minlength=len(some))[:, None]
                 mean = found / np.maximum(size, 1)
                 fits = (mean.max(axis=1) > -math.log(BUCKETS)) & (size[:, 0] > 0)
-                out.append(np.column_stack([mean * (size / (1 + size / MOST_RUNS)), fits]))
-            flat = np.concatenate(out) if out else np.zeros((0, n + 1))
-            yield pa.ListArray.from_arrays(pa.array(np.arange(len(flat) + 1) * (n + 1), pa.int32()), pa.array(flat.ravel()))
-
-    def normalised(scores: Column) -> Column:
-        """Probabilities in proportion to the exponentials of an array."""
-        weights = F.transform(scores, lambda x: F.exp(x - F.array_max(scores)))
-        return F.transform(weights, lambda x: x / F.aggregate(weights, F.lit(0.0), lambda a, y: a + y))
+                text = mean * (size / (1 + size / MOST_RUNS))
+                # Without a text there is nothing to count.
+                out.append(np.column_stack([text, normalised(text) * fits[:, None], fits]))
+            flat = np.concatenate(out) if out else np.zeros((0, 2 * n + 1))
+            yield pa.ListArray.from_arrays(pa.array(np.arange(len(flat) + 1) * (2 * n + 1), pa.int32()), pa.array(flat.ravel()))
 
     levels = ["suffix", "domain", "host"]
     seen = rows.select(F.struct(*keys).alias("keys"), F.lower("declared").alias("declared"), *[c.alias(k) for c, k in zip(_levels(F.col("host")), levels)],
                        evidence(F.col("text").cast("binary")).alias("e"))
-    seen = seen.select("*", F.slice("e", 1, n).alias("text"), (F.element_at("e", -1) > 0).alias("fits")).drop("e")
-    # Without a text there is nothing to count.
-    seen = materialize(seen.withColumn("own", F.when(F.col("fits"), normalised(F.col("text"))).otherwise(F.array_repeat(F.lit(0.0), n))), "language-evidence")
+    seen = materialize(seen.select("*", F.slice("e", 1, n).alias("text"), F.slice("e", n + 1, n).alias("own"),
+                                   (F.element_at("e", -1) > 0).alias("fits")).drop("e"), "language-evidence")
 
     def shares(by: list[str]) -> DataFrame:
         sums = F.array(*[F.sum(F.col("own")[i]) for i in range(n)])
         return seen.groupBy(*by).agg(sums.alias("n"))
 
-    def smoothed(counts: Column, above: Column) -> Column:
-        total = F.aggregate(counts, F.lit(0.0), lambda a, x: a + x)
-        return F.zip_with(counts, above, lambda c, p: (F.greatest(c, F.lit(0.0)) + SMOOTHING * p) / (total + SMOOTHING))
-
     everywhere = shares([]).first()
     everywhere = np.array(everywhere.n if everywhere and everywhere.n[0] is not None else [0.0] * n) + 1 / n
-    everywhere = F.array(*[F.lit(float(x)) for x in everywhere / everywhere.sum()])
-    prior = everywhere
+    everywhere /= everywhere.sum()
     for level in levels:
-        counts = shares([level]).where(F.col(level).isNotNull()).withColumnRenamed("n", f"n_{level}")
-        seen = seen.join(counts, level, "left")
-        others = F.zip_with(f"n_{level}", "own", lambda a, b: a - b)
-        seen = seen.withColumn(f"p_{level}", F.coalesce(smoothed(others, prior), prior))
-        prior = F.col(f"p_{level}")
+        seen = seen.join(shares([level]).where(F.col(level).isNotNull()).withColumnRenamed("n", f"n_{level}"), level, "left")
     # How often texts of each language declare this one.
     declared = materialize(shares_declared(seen, n), "declared-languages")
     seen = seen.join(declared, "declared", "left")
-    score = F.zip_with("text", "p_host", lambda a, b: a + F.log(b))
-    score = F.zip_with(score, F.coalesce("right", F.array_repeat(F.lit(1.0), n)), lambda a, b: a + F.log(b))
-    best = seen.select("keys", "fits", normalised(score).alias("p")).withColumn("probability", F.array_max("p"))
-    language = F.element_at(F.array(*[F.lit(x) for x in names]), F.array_position("p", F.col("probability")).cast("int"))
-    return best.select("keys.*", language.alias("language"), "probability", F.col("fits").alias("accepted"))
+
+    def grid(part: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Arrays of `n` numbers as rows, zeros for those that are null, and which aren't."""
+        there, out = part.is_valid().to_numpy(zero_copy_only=False), np.zeros((len(part), n))
+        out[there] = part.flatten().to_numpy(zero_copy_only=False).reshape(-1, n)
+        return out, there[:, None]
+
+    @F.arrow_udf("language string, probability double")
+    def fused(text: pa.Array, own: pa.Array, suffix: pa.Array, domain: pa.Array, host: pa.Array, right: pa.Array) -> pa.Array:
+        """The most probable language by all evidence."""
+        own, prior = grid(own)[0], everywhere
+        for level in (suffix, domain, host):
+            counts, there = grid(level)
+            others = np.maximum(counts - own, 0)
+            prior = np.where(there, (others + SMOOTHING * prior) / (others.sum(axis=1, keepdims=True) + SMOOTHING), prior)
+        right, there = grid(right)
+        p = normalised(grid(text)[0] + np.log(prior) + np.log(np.where(there, right, 1.0)))
+        best = p.argmax(axis=1)
+        return pa.StructArray.from_arrays([pa.array([names[k] for k in best], pa.string()), pa.array(p.max(axis=1))], names=["language", "probability"])
+
+    best = seen.select("keys", "fits", fused("text", "own", *[f"n_{x}" for x in levels], "right").alias("best"))
+    return best.select("keys.*", "best.language", "best.probability", F.col("fits").alias("accepted"))
 
 
 def shares_declared(seen: DataFrame, n: int) -> DataFrame:

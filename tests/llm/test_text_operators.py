@@ -255,6 +255,18 @@ def test_languages(spark):
     assert not language.identify_languages(docs, *language.learn(docs.limit(0).select("text", F.col("declared").alias("language"))), keys=["doc_id"]).where("accepted").count()
 
 
+def test_languages_with_few_texts(spark):
+    # Made-up texts: 3000 in one language, and two in each of two others, one with a script of its own.
+    rng = random.Random(6)
+    kinds = {"en": ["the", "with", "this", "where"], "ka": ["ეს", "არის", "წიგნი", "სახლი"], "fi": ["tämä", "kirja", "talossa", "yö"]}
+    rows = [(i, " ".join(rng.choices(kinds[k], k=20)), k, None) for i, k in enumerate(["en"] * 3000 + ["ka", "fi"] * 2)]
+    docs = spark.createDataFrame([*rows, (9000, "это другая книга", None, None)], "doc_id long, text string, declared string, host string")
+    model = language.learn(docs.select("text", F.col("declared").alias("language")))
+    got = {r.doc_id: r for r in language.identify_languages(docs, *model, keys=["doc_id"]).collect()}
+    assert all(got[i].language == k and got[i].accepted for i, _, k, _ in rows)
+    assert not got[9000].accepted
+
+
 def test_urls(spark):
     rules = {"bad.org/": "block", "bad.org/ok/": "allow", "good.net/": "allow"}
     rows = [(i, f"http://h{i}.{'bad.org/spam-win-' if i % 2 else 'good.net/article-'}{i}") for i in range(200)]
