@@ -116,15 +116,19 @@ def coordinate_descent(gram: np.ndarray, g: np.ndarray, lam: float, alpha: float
 
     # Full sweeps, each followed by an exact solve on the current active set; stop as soon
     # as either point meets the optimality conditions within `tol`.
+    still = False
     for _ in range(max_sweeps):
-        if sweep(range(p)) == 0.0:
-            break
-        trial = _polish(gram, g, lam, alpha, b)
-        if kkt_violation(gram, g, lam, alpha, trial) < tol:
-            return trial
-        if kkt_violation(gram, g, lam, alpha, b) < tol:
-            break
-    return _polish(gram, g, lam, alpha, b)
+        moved = sweep(range(p)) > 0.0
+        for point in (_polish(gram, g, lam, alpha, b), b):
+            if kkt_violation(gram, g, lam, alpha, point) < tol:
+                return point
+        if not moved:
+            # A point that also stays with a fresh gradient is optimal up to rounding.
+            if still:
+                return b
+            q[:] = gram @ b
+        still = not moved
+    raise ArithmeticError(f"no optimum within {max_sweeps} sweeps at penalty {lam:g}, mixing {alpha:g}")
 
 
 def feature_sign_search(gram, g, l1, l2, b0, tol=1e-12, max_iter: int = 2000):

@@ -69,6 +69,16 @@ def test_cv_fit_meets_optimality_and_finds_signal(spark):
     assert cv.lambdas[cv.i_1se] >= cv.lambdas[cv.i_min]
 
 
+def test_a_fit_without_optimum_is_an_error(monkeypatch):
+    monkeypatch.setattr(P, "feature_sign_search", lambda *a: None)
+    x = np.random.default_rng(2).normal(size=(200, 1)) + 0.1 * np.random.default_rng(3).normal(size=(200, 12))
+    gram, g = np.corrcoef(x.T), np.random.default_rng(4).normal(size=12)
+    with pytest.raises(ArithmeticError):
+        P.coordinate_descent(gram, g, 0.01, 0.5, max_sweeps=1)
+    b = P.coordinate_descent(gram, g, 0.01, 0.5)
+    assert P.kkt_violation(gram, g, 0.01, 0.5, b) < 1e-9
+
+
 def test_ordered_folds_follow_date_ticker_positions(spark):
     pdf = _panel(n=500)
     got = M.ordered_folds(spark.createDataFrame(pdf)).select("ticker", "date", "fold").toPandas()
