@@ -6,9 +6,10 @@ finds the hits of all pieces in one pass over a text, and each hit is verified b
 distance around it.
 
 Letters compare without case and any white space as one space.  Items are broadcast in blocks of bounded
-size, and every block is held against all documents.  Items under `SHORTEST` characters are left out,
-because they occur by chance.  Null and empty texts match nothing; rows that repeat match alike; empty
-tables give no matches.
+size, and every block is held against all documents.  Items shorter than `SHORTEST` may occur by chance.  They
+are searched only where asked for, without edits and from one word boundary to another.  A character of Chinese,
+Japanese or Korean says as much as three letters and counts as three; it is a boundary itself.  Null and empty
+texts match nothing; rows that repeat match alike; empty tables give no matches.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 EDITED = 0.06
 SHORTEST = 30
 BLOCK_CHARACTERS = 4_000_000
+# Kana, Han characters and Hangul.
+DENSE = re.compile("[\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uac00-\ud7af\uf900-\ufaff\U00020000-\U0003ffff]")
 
 MATCHES = ArrayType(StructType().add("item_id", LongType()).add("start", LongType()).add("end", LongType()).add("edits", LongType()))
 
@@ -36,6 +39,19 @@ def normal(text: str) -> str:
     return " ".join(lower.split())
 
 
+def is_short(item: str) -> bool:
+    """Whether an item may occur by chance."""
+    return len(item) < SHORTEST and len(item) + 2 * len(DENSE.findall(item)) < SHORTEST
+
+
+def at_boundaries(text: str, start: int, end: int) -> bool:
+    """Whether a part of the text neither starts nor ends within a word."""
+    def within(at: int) -> bool:
+        return 0 < at < len(text) and all(c.isalnum() and not DENSE.match(c) for c in text[at - 1:at + 1])
+
+    return not within(start) and not within(end)
+
+
 def nearest_end(pattern: str, text: str) -> tuple[int, int]:
     """The fewest edits between the pattern and any part of the text, and where the last such part ends."""
     at: dict[str, int] = {}
@@ -69,7 +85,8 @@ class Finder:
     def __init__(self, items: list[tuple[int, str]], edited: float):
         import ahocorasick
 
-        self.items = [(i, t, int(len(t) * edited)) for i, t in items]
+        self.items = [(i, t, 0 if is_short(t) else int(len(t) * edited)) for i, t in items]
+        self.short = [is_short(t) for _, t in items]
         self.hits = ahocorasick.Automaton()
         places: dict[str, list] = {}
         for k, (_, text, budget) in enumerate(self.items):
@@ -89,6 +106,10 @@ class Finder:
             for k, reach in of:
                 item, pattern, budget = self.items[k]
                 start = last + 1 - reach
+                if self.short[k]:
+                    if at_boundaries(plain, start, last + 1):
+                        found.append((item, start, last + 1, 0))
+                    continue
                 # Hits of one match put its start in nearly the same place.
                 if any(abs(start - s) <= budget for s in tried.get(k, ())):
                     continue
@@ -125,15 +146,18 @@ def _matches(shared, edited: float):
 
 
 def benchmark_matches(benchmark: DataFrame, text: Column, id_column: str = "item_id", text_column: str = "text",
-                      edited: float = EDITED) -> Column:
-    """A column with the benchmark items found in `text`: an array of MATCHES, empty where it is clean."""
+                      edited: float = EDITED, short: bool = False) -> Column:
+    """A column with the benchmark items found in `text`: an array of MATCHES, empty where it is clean.
+
+    With `short`, it also has the items that may occur by chance.
+    """
     spark = benchmark.sparkSession
-    items = benchmark.where(F.length(F.trim(text_column)) >= SHORTEST).select(F.col(id_column).cast("long"), text_column)
+    items = benchmark.where(F.length(F.trim(text_column)) > 0).select(F.col(id_column).cast("long"), text_column)
     size = items.agg(F.sum(F.length(text_column))).first()[0] or 0
     blocks = 1 + size // BLOCK_CHARACTERS
     found = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64(text_column), F.lit(blocks)) == block).distinct().collect()
-        shared = spark.sparkContext.broadcast([(i, t) for i, t in ((r[0], normal(r[1])) for r in rows) if len(t) >= SHORTEST])
+        shared = spark.sparkContext.broadcast([(i, t) for i, t in ((r[0], normal(r[1])) for r in rows) if t and (short or not is_short(t))])
         found.append(_matches(shared, edited)(text))
     return F.concat(*found) if len(found) > 1 else found[0]

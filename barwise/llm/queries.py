@@ -97,11 +97,11 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where documents hold benchmark items: one row for each match."""
+    """Where documents hold benchmark items, short ones included: one row for each match."""
     from .benchmark import benchmark_matches
 
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    found = docs.select("doc_id", "text", F.explode(benchmark_matches(read(spark, data_dir, "benchmark"), F.col("text"))).alias("m"))
+    found = docs.select("doc_id", "text", F.explode(benchmark_matches(read(spark, data_dir, "benchmark"), F.col("text"), short=True)).alias("m"))
     return found.select("doc_id", "m.*", F.expr("substring(text, m.start + 1, m.end - m.start)").alias("passage"))
 
 

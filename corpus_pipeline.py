@@ -47,7 +47,7 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
+    """Drop documents that hold an item of the benchmark, unless it is so short that it may occur by chance."""
     return docs.where(F.size(benchmark_matches(read(spark, data_dir, "benchmark"), F.col("text"))) == 0)
 
 

@@ -217,6 +217,16 @@ def test_edit_distance_and_matches(spark, docs, empty):
     assert empty.select(benchmark.benchmark_matches(items.limit(0), F.col("text"))).count() == 0
 
 
+def test_short_benchmark_items(spark):
+    # Made-up benchmark and documents.
+    items = spark.createDataFrame([(1, "Who built it?"), (2, "art"), (3, "湖の北にある町の名前は何ですか"), (4, "北の町")], "item_id long, text string")
+    rows = spark.createDataFrame([(1, "Ask: who  built it? Nobody."), (2, "A party starts; art, too."), (3, "問い:湖の北にある町の名前は何ですか。"), (4, "あの北の町へ"), (5, "Who built its")], "doc_id long, text string")
+    found = lambda **k: {r.doc_id: [(m.item_id, r.text[m.start:m.end], m.edits) for m in r.m] for r in rows.select("*", benchmark.benchmark_matches(items, F.col("text"), **k).alias("m")).collect()}
+    sentence = (3, "湖の北にある町の名前は何ですか", 0)
+    assert found(short=True) == {1: [(1, "who  built it?", 0)], 2: [(2, "art", 0)], 3: [sentence], 4: [(4, "北の町", 0)], 5: []}
+    assert found() == {1: [], 2: [], 3: [sentence], 4: [], 5: []}
+
+
 def test_personal_data(spark, empty):
     # All numbers and addresses are made up for the test.
     rows = spark.createDataFrame([
