@@ -95,11 +95,7 @@ def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs.read(spark, data_dir)
-    per = inp.clean(columns=["close"]).groupBy("ticker").agg(F.count("*").alias("n_rows"), F.min("date").alias("first_date"),
-                                            F.max("date").alias("last_date"))
-    out = inp.universe().join(per, "ticker", "left")
-    n = F.coalesce(F.col("n_rows"), F.lit(0)).cast("long")
-    return out.select("ticker", (n > 0).alias("has_rows"), n.alias("n_rows"), "first_date", "last_date")
+    return S.symbol_coverage(inp.clean(columns=["close"]), inp.universe())
 
 
 def ingest_watermark(spark: SparkSession, data_dir: str) -> DataFrame:

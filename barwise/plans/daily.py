@@ -9,6 +9,7 @@ committed version, else the write-once baseline.  A failed run leaves no half-wr
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,28 +36,53 @@ from barwise.sources import store as S
 from barwise.sources.bars import bars_clean, trading_calendar
 
 
+INGEST_STEPS = ["update_range", "write", "coverage", "quality"]
+
+
 def eod_ingest(spark: SparkSession, store: str, new_feed: DataFrame, universe: DataFrame,
                as_of, force_full_refresh: bool = False) -> DataFrame:
     """Load the dates after the stored watermark from a new delivery and check quality.
 
     Returns one row per step: (step, ok, detail).  Batch rows on or before the watermark
-    (corrections) are ignored; a run with the same as_of changes nothing.
+    (corrections) are ignored; a run with the same as_of changes no prices.
+
+    Two tables beside the store keep a record of all runs, told apart by `run_id`: `<store>-steps`
+    has the steps, with the one that failed last, and `<store>-coverage` what each symbol delivered.
     """
+    run_id, steps = uuid.uuid4().hex, []
+    try:
+        _ingest(spark, store, new_feed, universe, as_of, force_full_refresh, run_id, steps)
+    except Exception as e:
+        steps.append((INGEST_STEPS[len(steps)], False, f"{type(e).__name__}: {e}"))
+        _record(_steps(spark, steps), f"{store.rstrip('/')}-steps", run_id, as_of)
+        raise
+    _record(_steps(spark, steps), f"{store.rstrip('/')}-steps", run_id, as_of)
+    return _steps(spark, steps)
+
+
+def _record(rows: DataFrame, path: str, run_id: str, as_of) -> None:
+    """Add the rows of one run to a table."""
+    rows.select(F.lit(run_id).alias("run_id"), F.lit(as_of).cast("date").alias("as_of"), "*").write.mode("append").parquet(path)
+
+
+def _ingest(spark, store, new_feed, universe, as_of, force_full_refresh, run_id, steps: list) -> None:
+    """Take the steps of `eod_ingest`, and add each to `steps` once it is done."""
     stored = S.read_price_table(spark, store)
     rng = S.update_range(S.ingest_watermark(stored), as_of, force_full_refresh).first()
-    steps = [("update_range", True, f"needed={rng['needed']} {rng['start_date']}..{rng['end_date']}")]
+    steps.append(("update_range", True, f"needed={rng['needed']} {rng['start_date']}..{rng['end_date']}"))
     if not rng["needed"]:
-        return _steps(spark, steps + [("write", True, "store current, nothing written")])
+        steps.append(("write", True, "store current, nothing written"))
+        return
     batch = bars_clean(new_feed, universe, rng["start_date"], rng["end_date"])
     n = S.replace_range_in_store(spark, store, batch, rng["start_date"], rng["end_date"])
     steps.append(("write", True, f"{n} rows in range after write"))
-    cov = (universe.join(batch.groupBy("ticker").count(), "ticker", "left")
-           .agg(F.count_if(F.col("count").isNotNull()).alias("with_rows"), F.count("*").alias("symbols"))
-           .first())
+    path = f"{store.rstrip('/')}-coverage"
+    _record(S.symbol_coverage(batch, universe), path, run_id, as_of)
+    cov = (spark.read.parquet(path).filter(F.col("run_id") == run_id)
+           .agg(F.count_if("has_rows").alias("with_rows"), F.count("*").alias("symbols")).first())
     steps.append(("coverage", True, f"{cov['with_rows']} of {cov['symbols']} symbols delivered bars"))
     verdict = Q.bars_quality_verdict(S.read_price_table(spark, store), rng["start_date"], rng["end_date"]).first()
     steps.append(("quality", verdict["status"] == "healthy", verdict["summary"]))
-    return _steps(spark, steps)
 
 
 def backfill(spark: SparkSession, store: str, refetch: DataFrame, universe: DataFrame,

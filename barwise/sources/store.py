@@ -27,6 +27,13 @@ def write_price_table(df: DataFrame, path: str) -> None:
     _clustered(_with_month(df.select(*BAR_COLUMNS))).write.mode("overwrite").partitionBy(MONTH).parquet(path)
 
 
+def symbol_coverage(bars: DataFrame, universe: DataFrame) -> DataFrame:
+    """Rows and date span of every symbol of the universe; those without bars have no rows."""
+    per = bars.groupBy("ticker").agg(F.count("*").alias("n_rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    n = F.coalesce(F.col("n_rows"), F.lit(0)).cast("long")
+    return universe.join(per, "ticker", "left").select("ticker", (n > 0).alias("has_rows"), n.alias("n_rows"), "first_date", "last_date")
+
+
 def _clustered(df: DataFrame) -> DataFrame:
     """Rows of a month together, in as many tasks as its size needs, ordered by ticker and date."""
     return df.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "ticker", "date")

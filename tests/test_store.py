@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from barwise.operators.portfolio import BookState
@@ -39,6 +40,25 @@ def test_replace_range_twice_equals_once(spark, data_root):
     assert_same(once, expected, KEYS, rel=0, abs_=0)
 
 
+def test_ingest_records_coverage_and_steps(spark, data_root):
+    inp = Inputs.read(spark, f"{data_root}/sf0.001")
+    path = _fresh(spark, "ingest")
+    S.write_price_table(inp.clean(), path)
+    before = S.ingest_watermark(S.read_price_table(spark, path)).first()[0]
+    steps = D.eod_ingest(spark, path, inp.bar_reloads, inp.universe(), "2025-01-20").collect()
+    new = S.read_price_table(spark, path).filter(F.col("date") > F.lit(before)).toPandas().groupby("ticker")["date"]
+    expected = {t: (len(d), d.min(), d.max()) for t, d in new}
+    coverage = spark.read.parquet(f"{path}-coverage").collect()
+    assert len(coverage) == inp.universe().count() and expected
+    assert {r.ticker: (r.n_rows, r.first_date, r.last_date) for r in coverage if r.has_rows} == expected
+    recorded = spark.read.parquet(f"{path}-steps")
+    assert {tuple(r) for r in recorded.select("step", "ok", "detail").collect()} == {tuple(r) for r in steps}
+    # A failed run names its step.
+    with pytest.raises(Exception):
+        D.eod_ingest(spark, path, inp.bar_reloads.drop("close"), inp.universe(), "2025-02-20")
+    assert [r.step for r in recorded.sparkSession.read.parquet(f"{path}-steps").filter("not ok and as_of = '2025-02-20'").collect()] == ["write"]
+
+
 def test_upsert_is_idempotent_and_keeps_keys(spark, data_root):
     inp = Inputs.read(spark, f"{data_root}/sf0.001")
     stored, batch = inp.clean(), inp.clean_reloads()
