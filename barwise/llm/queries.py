@@ -136,3 +136,28 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter(by_pattern, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *[count(k) for k in KINDS], F.sha2(listed(by_pattern).cast("binary"), 256).alias("base_sha256"),
                         listed(F.col("found")).alias("spans"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    from .neighbours import nearest_neighbours
+
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in the manifest, and whether its proof still holds after an edit.
+
+    The edit lower-cases the text of every fifth document or so; its proof then fails, unless nothing changed.
+    """
+    from .manifest import fold, joined, leaf_hash, merkle_manifest
+
+    docs = read(spark, data_dir, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    hashed = lambda text: leaf_hash(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], text)
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    edited = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, hashed(F.translate("text", capitals, capitals.lower())))
+    rows = merkle_manifest(docs, hashed(F.col("text")), keep={"edited": edited})
+    folded = fold(F.coalesce("edited", "leaf"), F.col("siblings"))
+    rows = rows.select("doc_id", "leaf", "subroot", "root", F.sha2(joined(F.col("siblings")).cast("binary"), 256).alias("proof_sha256"), folded.alias("folded_root"))
+    return rows.withColumn("verified", F.col("folded_root") == F.col("root"))
