@@ -161,3 +161,10 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     folded = fold(F.coalesce("edited", "leaf"), F.col("siblings"))
     rows = rows.select("doc_id", "leaf", "subroot", "root", F.sha2(joined(F.col("siblings")).cast("binary"), 256).alias("proof_sha256"), folded.alias("folded_root"))
     return rows.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language of the documents."""
+    from .collocations import collocations
+
+    return collocations(read(spark, data_dir, "documents"))
