@@ -24,10 +24,11 @@ from .words import chunks, mix
 
 LONGEST, LEAST, INSIDE = 4, 30, 80
 # Text whose words are held as objects at a time, and text for each partition of the summaries.
-BLOCK_BYTES, PARTITION_BYTES = 2 << 20, 32 << 20
+BLOCK_BYTES, PARTITION_BYTES = 1 << 20, 16 << 20
 # Survivors that are broadcast at a time; beyond that, further passes count the others.
 SURVIVORS = 16_000_000
-HELD = 200_000
+# Sequences that are summarised, and phrases that are counted, before a task sends them on.
+SENT, HELD = 4_000_000, 200_000
 
 _END = b"\xff"  # a byte that no text has
 _FOLD = bytes(0xFF if c in b".,;:!?\n\x0b\x0c\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -96,7 +97,12 @@ def _survivors(texts: DataFrame, bits: int, least: int, longest: int) -> DataFra
         import pyarrow as pa
 
         def send(found):
-            keys, n = np.unique(np.concatenate(found) >> np.uint64(32 - bits), return_counts=True)
+            every = np.concatenate(found)
+            found.clear()
+            every >>= np.uint64(32 - bits)
+            every.sort()
+            first = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
+            keys, n = every[first], np.diff(np.append(first, len(every)))
             edges = np.searchsorted(keys, np.arange((1 << bits) + 1).astype(np.uint64) << np.uint64(32))
             own = [(p, keys[a:b].astype(np.uint32), n[a:b]) for p, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
             return pa.RecordBatch.from_pydict({
@@ -109,9 +115,9 @@ def _survivors(texts: DataFrame, bits: int, least: int, longest: int) -> DataFra
             for _, sequence, _ in _sequences(hashes, languages, codes, longest):
                 found.append(sequence)
                 size += len(sequence)
-            if size > 6_000_000:
+            if size > SENT:
                 yield send(found)
-                found, size = [], 0
+                size = 0
         if size:
             yield send(found)
 
