@@ -28,7 +28,9 @@ BLOCK_BYTES, PARTITION_BYTES = 1 << 20, 16 << 20
 # Survivors that are broadcast at a time; beyond that, further passes count the others.
 SURVIVORS = 16_000_000
 # Sequences that are summarised, and phrases that are counted, before a task sends them on.
-SENT, HELD = 4_000_000, 200_000
+SENT, HELD = 4_000_000, 1_500_000
+
+ROOM = 4
 
 _END = b"\xff"  # a byte that no text has
 _FOLD = bytes(0xFF if c in b".,;:!?\n\x0b\x0c\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -122,8 +124,9 @@ def _survivors(texts: DataFrame, bits: int, least: int, longest: int) -> DataFra
             yield send(found)
 
     def merge(parts: pd.DataFrame) -> pd.DataFrame:
-        # More counters than sequences divided by `least`: in all, counts fall by less than `least`.
-        capacity = int(parts["mass"].sum()) // least + 1
+        # More counters than sequences divided by `least`: in all, counts fall by less than `least`.  With several
+        # times as many they fall less, and fewer rare sequences survive too.
+        capacity = ROOM * int(parts["mass"].sum()) // least + 1
         keys, counts, fallen = np.zeros(0, np.uint32), np.zeros(0, np.int64), 0
         waiting, size = [], 0
         for i, (gaps, n) in enumerate(zip(parts["gaps"], parts["counts"])):
@@ -139,10 +142,31 @@ def _survivors(texts: DataFrame, bits: int, least: int, longest: int) -> DataFra
     return found.groupBy("part").applyInPandas(merge, "part int, n long, keys binary")
 
 
+class _Tally:
+    """Counts by hash, each with the words that it stands for."""
+
+    def __init__(self):
+        self.hashes, self.counts, self.names = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, object)
+
+    def add(self, hashes: np.ndarray, counts: np.ndarray, name) -> None:
+        """Add counts of distinct, sorted hashes; `name` tells the words of one of them by its index."""
+        place = np.searchsorted(self.hashes, hashes)
+        known = np.append(self.hashes, np.uint64(0))[place] == hashes
+        known &= place < len(self.hashes)
+        self.counts[place[known]] += counts[known]
+        new = np.flatnonzero(~known)
+        names = np.empty(len(new), object)
+        names[:] = [name(i) for i in new.tolist()]
+        self.hashes = np.insert(self.hashes, place[new], hashes[new])
+        self.counts = np.insert(self.counts, place[new], counts[new])
+        self.names = np.insert(self.names, place[new], names)
+
+
 def _exact_counts(texts: DataFrame, survivors: np.ndarray, bits: int, longest: int, totals: bool) -> DataFrame:
-    """How often each surviving sequence occurs in parts of the corpus: `lang`, `phrase` (UTF-8) and `a`.
+    """How often the surviving sequences occur in parts of the corpus.
 
-    With `totals`, rows without a phrase count all words of a language.
+    One row has all sequences of a language whose hashes fall to one `part`, as `phrases` by line and their
+    `counts`.  With `totals`, part -1 counts all words of a language.
     """
     # A filter that most other sequences fail at once; the sorted list then decides.
     width = 26
@@ -154,37 +178,55 @@ def _exact_counts(texts: DataFrame, survivors: np.ndarray, bits: int, longest: i
         import pyarrow as pa
 
         marks, survivors = shared.value
-        held: dict = {}     # by hash, and by language for all words
+        held: dict = {}
 
-        def send():
-            rows = pa.RecordBatch.from_pydict({
-                "lang": pa.array([x[0] for x in held.values()], pa.string()), "phrase": pa.array([x[1] for x in held.values()], pa.binary()),
-                "a": pa.array([x[2] for x in held.values()], pa.int64())})
-            held.clear()
-            return rows
+        def send(language):
+            found = held.pop(language)
+            edges = np.searchsorted(found.hashes >> np.uint64(63 - bits), np.arange((2 << bits) + 1).astype(np.uint64))
+            own = [(p, a, b) for p, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+            return pa.RecordBatch.from_pydict({
+                "lang": pa.array([language] * len(own), pa.string()), "part": pa.array([p for p, *_ in own], pa.int32()),
+                "phrases": pa.array([b"\n".join(found.names[a:b]) for _, a, b in own], pa.binary()),
+                "counts": pa.array([found.counts[a:b] for _, a, b in own], pa.list_(pa.int64()))})
 
+        words_of: dict = {}
         for words, hashes, languages, codes in _blocks(batches):
             for length, sequence, start in _sequences(hashes, languages, codes, longest):
-                if length == 1 and totals:
+                if length == 1:
                     for language, n in zip(languages, np.bincount(codes[start], minlength=len(languages)).tolist()):
-                        held.setdefault(language, [language, None, 0])[2] += n
+                        words_of[language] = words_of.get(language, 0) + n
                 key = sequence >> np.uint64(32 - bits)
                 low = (key & np.uint64((1 << width) - 1)).astype(np.int64)
                 maybe = np.flatnonzero((marks[low >> 3] >> (7 - (low & 7)).astype(np.uint8)) & 1)
+                if not len(maybe):
+                    continue
                 place = np.minimum(np.searchsorted(survivors, key[maybe]), len(survivors) - 1)
-                maybe = maybe[survivors[place] == key[maybe]] if len(survivors) else maybe[:0]
+                maybe = maybe[survivors[place] == key[maybe]]
                 found, first, n = np.unique(sequence[maybe], return_index=True, return_counts=True)
-                for h, at, c in zip(found.tolist(), start[maybe[first]].tolist(), n.tolist()):
-                    if h in held:
-                        held[h][2] += c
-                    else:
-                        held[h] = [languages[codes[at]], b" ".join(words[at:at + length]), c]
-            if len(held) > HELD:
-                yield send()
-        if held:
-            yield send()
-
-    return texts.mapInArrow(count, "lang string, phrase binary, a long")
+                at = start[maybe[first]]
+                for code in np.unique(codes[at]).tolist():
+                    own = np.flatnonzero(codes[at] == code)
+                    tally = held.setdefault(languages[code], _Tally())
+                    tally.add(found[own], n[own], lambda i: b" ".join(words[at[own[i]]:at[own[i]] + length]))
+            for language in [k for k, tally in held.items() if len(tally.hashes) > HELD]:
+                yield send(language)
+        for language in list(held):
+            yield send(language)
+        if totals and words_of:
+            yield pa.RecordBatch.from_pydict({
+                "lang": pa.array(list(words_of), pa.string()), "part": pa.array([-1] * len(words_of), pa.int32()),
+                "phrases": pa.array([b""] * len(words_of), pa.binary()), "counts": pa.array([[n] for n in words_of.values()], pa.list_(pa.int64()))})
+
+    return texts.mapInArrow(count, "lang string, part int, phrases binary, counts array<long>")
+
+
+def _summed(parts: pd.DataFrame) -> pd.DataFrame:
+    """The counts of one language and part, from all parts of the corpus."""
+    total: dict = {}
+    for phrases, counts in zip(parts["phrases"], parts["counts"]):
+        for phrase, n in zip(phrases.split(b"\n"), counts.tolist()):
+            total[phrase] = total.get(phrase, 0) + n
+    return pd.DataFrame({"lang": parts["lang"].iloc[0], "phrase": list(total), "a": list(total.values())})
 
 
 def frequent_sequences(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, text_column: str = "text",
@@ -206,7 +248,8 @@ def frequent_sequences(docs: DataFrame, least: int = LEAST, longest: int = LONGE
             keys = [np.frombuffer(r["keys"], np.uint32).astype(np.uint64) + (np.uint64(r["part"]) << np.uint64(32)) for r in rows]
             found = _exact_counts(texts, np.concatenate([np.zeros(0, np.uint64), *keys]), bits, longest, totals=start == 0)
             counts, start, held = found if counts is None else counts.unionByName(found), part + 1, 0
-    counts = counts.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("a").alias("a"))
+    counts = counts.groupBy("lang", "part").applyInPandas(_summed, "lang string, phrase binary, a long")
+    counts = counts.select("lang", F.nullif(F.col("phrase").cast("string"), F.lit("")).alias("phrase"), "a")
     return counts.where((F.col("a") >= least) | F.col("phrase").isNull())
 
 
