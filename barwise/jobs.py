@@ -240,11 +240,11 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RT.session_returns(_clean(spark, data_dir, ADJ))
+    return RT.session_returns(materialize(_clean(spark, data_dir, ["close"]), "closes"))
 
 
 def session_returns_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RT.session_returns(_clean(spark, data_dir, ADJ), basis="adjusted")
+    return RT.session_returns(materialize(_clean(spark, data_dir, ADJ), "closes"), basis="adjusted")
 
 
 def dual_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,9 +388,9 @@ def factor_research_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.model_selection(M.ensemble_blend(r.test, r.fits, r.weights))
 
 
-def _history(spark, data_dir, factors=FACTOR_COLUMNS):
-    """The history panel and the pooled training bounds it is clipped to."""
-    clean, fp = _panels(spark, data_dir, factors)
+def _history(clean, factors=FACTOR_COLUMNS):
+    """The history panel of clean bars, and the pooled training bounds it is clipped to."""
+    fp = research_factor_panel(clean, factors=factors)
     prepared, _, _, bounds = model_inputs(fp, SPLIT_DATE, factors)
     return materialize(_history_panel(prepared, clean, bounds, HISTORY_START, factors), "history"), bounds
 
@@ -420,11 +420,15 @@ def long_short_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- the book
 
-def _momentum_setup(spark, data_dir):
-    hist, _ = _history(spark, data_dir, MOMENTUM_FACTORS)
+def _momentum_setup_over(clean):
+    hist, _ = _history(clean, MOMENTUM_FACTORS)
     return BT.book_setup(hist, "tech_mom_21d", H, MIN_NAMES)
 
 
+def _momentum_setup(spark, data_dir):
+    return _momentum_setup_over(_clean(spark, data_dir, FACTOR_INPUTS))
+
+
 def _momentum_book(spark, data_dir):
     return BT.run_history_book(_momentum_setup(spark, data_dir), H)
 
@@ -555,7 +559,7 @@ def _extension(spark, data_dir):
     S.write_price_table(inp.clean(), store)
     D.eod_ingest(spark, store, inp.bar_reloads, inp.universe(), AS_OF)
     # The momentum score needs only its own training bound; other factors pass through unclipped.
-    hist, bounds = _history(spark, data_dir, MOMENTUM_FACTORS)
+    hist, bounds = _history(_clean(spark, data_dir, FACTOR_INPUTS), MOMENTUM_FACTORS)
     book = BT.run_history_book(BT.book_setup(hist, "tech_mom_21d", H, MIN_NAMES), H)
     saved = f"{root}/state"
     D.write_baseline(spark, final_state(book, H), book.results, _labels(book.weights), saved)
@@ -631,6 +635,89 @@ def daily_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                                    TARGET_DATE, AS_OF, H, MIN_NAMES, SPLIT_DATE, HISTORY_START)
 
 
+# --------------------------------------------------------------------------- late bars and corrections
+
+def _merged(spark, data_dir) -> DataFrame:
+    """The stored price table after both deliveries, late and corrected bars included."""
+    inp = Inputs.read(spark, data_dir)
+    return materialize(S.upsert(inp.clean(), inp.clean_reloads()), "merged")
+
+
+def refetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to fetch again after the end-of-day run, which never retries what a symbol lacks."""
+    return S.refetch_ranges(eod_ingest(spark, data_dir), universe_load(spark, data_dir))
+
+
+def _rebuilt(spark, data_dir, stored) -> DataFrame:
+    from barwise.operators.adjust import corporate_events, rebuild_adjusted
+    inp = Inputs.read(spark, data_dir)
+    return rebuild_adjusted(stored, corporate_events(inp.bar_feed, inp.bar_reloads))
+
+
+def adjusted_price_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjusted closes of the whole stored history, all on the level of today."""
+    return _rebuilt(spark, data_dir, _merged(spark, data_dir))
+
+
+def book_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What late and corrected bars change in the book; the restated book is saved as a new version."""
+    root = run_dir(spark, "book_restatement")
+    for clean in (_clean(spark, data_dir, FACTOR_INPUTS), _merged(spark, data_dir)):
+        book = BT.run_history_book(_momentum_setup_over(clean), H)
+        D.commit_state(spark, final_state(book, H), book.results, _labels(book.weights), root)
+    table = lambda load, version: load(spark, root, version)
+    return R.restatement_report(table(D.load_history, 0), table(D.load_weights, 0), table(D.load_history, 1), table(D.load_weights, 1))
+
+
+def book_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The return that the book reported each day, against what its exported weights earned."""
+    book = _momentum_book(spark, data_dir)
+    weights = materialize(book.weights, "weights")
+    return R.book_reconciliation(RT.weights_with_returns(weights, materialize(_clean(spark, data_dir, ADJ), "closes")), book.results)
+
+
+def corporate_action_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Splits and dividends that the book's close returns show as gains or losses."""
+    stored = _merged(spark, data_dir)
+    weights = BT.run_history_book(_momentum_setup_over(stored), H).weights
+    return R.corporate_action_gains(weights, _rebuilt(spark, data_dir, stored), _calendar(stored))
+
+
+def delayed_execution_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The book's return when traded one session after its data date, after costs."""
+    book = _momentum_book(spark, data_dir)
+    closes = materialize(_clean(spark, data_dir, ["close"]), "closes")
+    return R.delayed_execution(materialize(book.weights, "weights"), materialize(_calendar(closes), "sessions"), RT.daily_returns(closes), book.results)
+
+
+def _start(spark, data_dir, root: str, score: str) -> Inputs:
+    """Store the prices of the first delivery, and book their history with a frozen score."""
+    inp = Inputs.read(spark, data_dir)
+    S.write_price_table(inp.clean(), f"{root}/prices")
+    D.start_book(spark, S.read_price_table(spark, f"{root}/prices"), f"{root}/state", score, H, MIN_NAMES, SPLIT_DATE, HISTORY_START)
+    return inp
+
+
+def model_portfolio_extend(spark: SparkSession, data_dir: str, basis: str = "adjusted") -> DataFrame:
+    """Continue the book of the frozen ensemble over the sessions that the end-of-day run adds."""
+    from barwise.plans.research import load_model
+    root = run_dir(spark, "model_portfolio_extend")
+    inp = _start(spark, data_dir, root, "ensemble")
+    D.eod_ingest(spark, f"{root}/prices", inp.bar_reloads, inp.universe(), AS_OF)
+    scorer, bounds = load_model(spark, f"{root}/state/model")
+    return D.continue_book(spark, f"{root}/prices", f"{root}/state", scorer, bounds, TARGET_DATE, basis, MIN_NAMES)[0].results
+
+
+def forced_refresh_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch all prices again, then continue the saved book on either return basis."""
+    from barwise.plans.research import load_model
+    root = run_dir(spark, "forced_refresh_update")
+    inp = _start(spark, data_dir, root, "momentum")
+    S.upsert_into_store(spark, f"{root}/prices", inp.clean_reloads(None, AS_OF))
+    scorer, bounds = load_model(spark, f"{root}/state/model")
+    return D.extend_on_each_basis(spark, f"{root}/prices", f"{root}/state", scorer, bounds, TARGET_DATE, MIN_NAMES)
+
+
 # --------------------------------------------------------------------------- preparation steps
 
 def _with_factor_array(panel: DataFrame, *columns: str) -> DataFrame:
@@ -656,7 +743,7 @@ def test_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the history books trade and the ensemble scores."""
-    return _with_factor_array(_history(spark, data_dir)[0], LABEL, "daily_return")
+    return _with_factor_array(_history(_clean(spark, data_dir, FACTOR_INPUTS))[0], LABEL, "daily_return")
 
 
 def factor_ic_report(spark: SparkSession, data_dir: str) -> DataFrame:

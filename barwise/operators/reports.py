@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.functions.columns import div
+from barwise.functions.sizing import broadcast_if_small
 
 TRADING_DAYS = 252
 
@@ -154,3 +155,76 @@ def factor_ic_report(panel: DataFrame, factors, label: str, min_names: int = 20)
     return names.join(stats, "factor", "left").select(
         "factor", F.coalesce("n_dates", F.lit(0)).cast("long").alias("n_dates"), "mean_ic", "ic_sd",
         F.when(F.col("ic_sd") != 0, F.col("mean_ic") / F.col("ic_sd")).alias("ic_ir"), "hit_rate")
+
+
+def book_reconciliation(priced: DataFrame, results: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """What exported weights earned on their next session, against what the book reported for it.
+
+    `priced` are the rows of `weights_with_returns`.  Differences are reported, not repaired: the book counts 0
+    for names without a usable row that day, and for every name on a gated session.
+    """
+    earned = lambda ret: F.sum(F.col("aggregate_weight") * F.coalesce(F.col(ret), F.lit(0.0)))
+    days = priced.groupBy("weight_date", "return_date").agg(
+        F.count("*").alias("n_positions"), F.count("adjusted_return").alias("n_priced"),
+        earned("daily_return").alias("realised_close_return"), earned("adjusted_return").alias("realised_adjusted_return"))
+    book = results.select(F.col("date").alias("return_date"), F.col("portfolio_return").alias("book_return"))
+    same = F.abs(F.col("realised_close_return") - F.col("book_return")) <= tolerance
+    return days.join(book, "return_date", "left").select(
+        "weight_date", "return_date", "n_positions", "n_priced", "realised_close_return", "realised_adjusted_return",
+        "book_return", same.alias("reconciled"))
+
+
+def restatement_report(old_results: DataFrame, old_weights: DataFrame, new_results: DataFrame, new_weights: DataFrame,
+                       tolerance: float = 1e-9) -> DataFrame:
+    """How two runs of a book differ: both returns of each date, and how many weights changed."""
+    side = lambda df, value, name: df.select("date", *(["ticker"] if "ticker" in df.columns else []), F.col(value).alias(name))
+    both = side(old_weights, "aggregate_weight", "old").join(side(new_weights, "aggregate_weight", "new"), ["date", "ticker"], "full_outer")
+    moved = F.abs(F.coalesce("new", F.lit(0.0)) - F.coalesce("old", F.lit(0.0))) > tolerance
+    changed = both.where(moved).groupBy("date").agg(F.count("*").alias("n"))
+    days = side(old_results, "portfolio_return", "old_return").join(side(new_results, "portfolio_return", "new_return"), "date", "full_outer")
+    return days.join(changed, "date", "left").select("date", "old_return", "new_return", F.coalesce("n", F.lit(0)).cast("long").alias("n_changed_weights"))
+
+
+def corporate_action_gains(weights: DataFrame, adjusted: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Gains and losses that close returns show where a split or dividend only moved the price.
+
+    `adjusted` are the rows of `rebuild_adjusted`, `sessions` those of `trading_calendar`.  Weights earn on the session after
+    their date.  Few bars have an event before them, so only these meet the weights.
+    """
+    w = Window.partitionBy("ticker").orderBy("date")
+    was = lambda c: F.lag(c).over(w)
+    moves = adjusted.select("ticker", "date", (F.col("close") / was("close") - 1).alias("close_return"),
+                            (F.col("adj_close") / was("adj_close") - 1).alias("true_return"),
+                            (F.abs(F.col("adj_factor") / was("adj_factor") - 1) > 1e-9).alias("event")).where("event")
+    following = sessions.select(F.col("date").alias("weight_date"), F.lead("date").over(Window.orderBy("date")).alias("date"))
+    moves = broadcast_if_small(moves.join(broadcast_if_small(following), "date"))
+    held = weights.select(F.col("date").alias("weight_date"), "ticker", "aggregate_weight").join(moves, ["weight_date", "ticker"])
+    return held.select("weight_date", "date", "ticker", "aggregate_weight", "close_return", "true_return",
+                       (F.col("aggregate_weight") * (F.col("close_return") - F.col("true_return"))).alias("false_gain"))
+
+
+def delayed_execution(weights: DataFrame, sessions: DataFrame, returns: DataFrame, results: DataFrame, cost: float = 0.001) -> DataFrame:
+    """What the book earns when its weights are traded one session late, and after trading costs.
+
+    Weights of a date are traded at the close of the next session and earn from the one after, until others
+    replace them.  `cost` is charged for each unit of weight traded.
+    """
+    sessions = sessions.select("date", "session_idx")
+    dated = weights.select("date").distinct().join(sessions, "date")
+    start = F.col("session_idx") + 2
+    end = F.coalesce(F.lead("session_idx").over(Window.orderBy("session_idx")) + 1, start)
+    spans = broadcast_if_small(dated.select("date", start.alias("start"), end.alias("end")))
+    held = weights.select("date", "ticker", "aggregate_weight").join(spans, "date")
+    held = held.select("ticker", F.col("aggregate_weight").alias("w"), "start", "end", F.explode(F.sequence("start", "end")).alias("session_idx"))
+    days = spans.select(F.explode(F.sequence("start", "end")).alias("session_idx")).join(sessions, "session_idx")
+    moved = returns.join(broadcast_if_small(sessions), "date").select("session_idx", "ticker", "daily_return")
+    earned = held.join(moved, ["session_idx", "ticker"], "left").groupBy("session_idx").agg(
+        F.sum(F.col("w") * F.coalesce("daily_return", F.lit(0.0))).alias("gross_return"))
+    # A holding is bought where it starts and sold after it ends; what stays the same cancels out.
+    trades = held.where("session_idx = start").select("ticker", F.col("start").alias("session_idx"), "w").unionByName(
+        held.where("session_idx = end").select("ticker", (F.col("end") + 1).alias("session_idx"), (-F.col("w")).alias("w")))
+    turnover = trades.groupBy("session_idx", "ticker").agg(F.sum("w").alias("w")).groupBy("session_idx").agg(F.sum(F.abs("w")).alias("turnover"))
+    out = days.join(earned, "session_idx", "left").join(turnover, "session_idx", "left").fillna(0.0, ["gross_return", "turnover"])
+    book = results.select("date", F.col("portfolio_return").alias("book_return"))
+    return out.join(book, "date", "left").select("date", "gross_return", "turnover",
+                                                 (F.col("gross_return") - cost * F.col("turnover")).alias("net_return"), "book_return")

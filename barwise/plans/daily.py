@@ -176,9 +176,9 @@ def write_baseline(spark: SparkSession, state: BookState, results: DataFrame, we
     _append_commit(spark, root, 0, state)
 
 
-def _append_commit(spark, root, version: int, state: BookState) -> None:
-    row = [(version, state.last_idx, state.last_date, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-    spark.createDataFrame(row, "version int, session_idx long, last_date date, committed_at timestamp") \
+def _append_commit(spark, root, version: int, state: BookState, parent: int | None = None) -> None:
+    row = [(version, state.last_idx, state.last_date, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), parent)]
+    spark.createDataFrame(row, "version int, session_idx long, last_date date, committed_at timestamp, parent int") \
         .write.mode("append").parquet(f"{root}/commits")
 
 
@@ -201,6 +201,19 @@ def load_weights(spark: SparkSession, root: str, version: int) -> DataFrame:
     return spark.read.parquet(f"{root}/v{version}/aggregate_weights")
 
 
+def version_before(spark: SparkSession, root: str, date) -> int:
+    """The version to replay from when bars of `date` change: the last one that had not booked that session.
+
+    Only the line of versions that the newest one continues is searched; others were restated themselves.  Where
+    all of them booked the session, it is the first of the line.  The log has one row for each committed run.
+    """
+    log = {r["version"]: r for r in _commit_log(spark, root).collect()}
+    version = max(log)
+    while log[version]["parent"] is not None and log[version]["last_date"] >= date:
+        version = log[version]["parent"]
+    return version
+
+
 def commit_extension(spark: SparkSession, ext: Extension, root: str, version: int) -> int:
     """Commit an extended book with its results and weights added to those of `version`.
 
@@ -210,39 +223,141 @@ def commit_extension(spark: SparkSession, ext: Extension, root: str, version: in
         return version
     results = history_append(load_history(spark, root, version), ext.results)
     weights = load_weights(spark, root, version).unionByName(weight_labels(ext.weights))
-    return commit_state(spark, ext.state, results, weights, root)
+    return commit_state(spark, ext.state, results, weights, root, version)
 
 
-def commit_state(spark: SparkSession, state: BookState, history: DataFrame, weights: DataFrame, root: str) -> int:
-    """Write a new version (state, full history of results and of weights) and commit it last."""
+def commit_state(spark: SparkSession, state: BookState, history: DataFrame, weights: DataFrame, root: str,
+                 parent: int | None = None) -> int:
+    """Write a new version (state, full history of results and of weights) and commit it last.
+
+    `parent` is the version that it continues, by default the latest.
+    """
     _, v = load_latest_state(spark, root)
     nv = 0 if v is None else v + 1
     BT.save_state(spark, state, f"{root}/v{nv}/state")
     history.write.mode("overwrite").parquet(f"{root}/v{nv}/daily_results")
     weights.write.mode("overwrite").parquet(f"{root}/v{nv}/aggregate_weights")
-    _append_commit(spark, root, nv, state)
+    _append_commit(spark, root, nv, state, v if parent is None else parent)
     return nv
 
 
 def state_versions(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/commits").orderBy("version")
+    return spark.read.parquet(f"{root}/commits").drop("parent").orderBy("version")
+
+
+# ------------------------------------------------------------------ late bars
+
+def merge_late_bars(spark: SparkSession, store: str, batch: DataFrame) -> None:
+    """Merge a delivery into the stored prices, after noting the first date that it changes.
+
+    The note comes first: should the run end in between, the next one still knows what to restate.
+    """
+    start = batch.agg(F.min("date")).first()[0]
+    if start is None:
+        return
+    first = S.earliest_change(S.read_price_table(spark, store, start), batch)
+    if first is not None:
+        _note(spark, store, "late", uuid.uuid4().hex, first)
+        S.upsert_into_store(spark, store, batch)
+
+
+def _note(spark: SparkSession, store: str, kind: str, change: str, first_date=None) -> None:
+    spark.createDataFrame([(kind, change, first_date)], "kind string, change string, first_date date") \
+        .write.mode("append").parquet(f"{store.rstrip('/')}-changes")
+
+
+def unbooked_changes(spark: SparkSession, store: str) -> tuple[list, object]:
+    """The changes of stored prices that no book has taken up, and the first date of all (None if there are none)."""
+    try:
+        notes = spark.read.parquet(f"{store.rstrip('/')}-changes").collect()
+    except AnalysisException:
+        return [], None
+    booked = {n["change"] for n in notes if n["kind"] == "booked"}
+    late = [n for n in notes if n["kind"] == "late" and n["change"] not in booked]
+    return [n["change"] for n in late], min((n["first_date"] for n in late), default=None)
+
+
+def continue_book(spark: SparkSession, store: str, root: str, scorer: M.LinearFit, bounds: dict, target_date,
+                  basis: str = "adjusted", min_names: int = 20) -> tuple[Extension, int, int]:
+    """Extend the saved book to the day before `target_date`, and restate sessions whose bars came late.
+
+    The book is replayed from the last version before the earliest changed bar, over the prices as they are
+    now.  A session whose bars come in several deliveries is so booked as if they had come in one.  Earlier
+    versions stay as they were.  Returns the extension, the version it continues and the one it is committed as.
+    """
+    changes, since = unbooked_changes(spark, store)
+    _, version = load_latest_state(spark, root)
+    if since is not None:
+        version = version_before(spark, root, since)
+    ext = extend_book(spark, S.read_price_table(spark, store), BT.load_state(spark, f"{root}/v{version}/state"), bounds,
+                      target_date, basis, f"{root}/extensions/{uuid.uuid4().hex}", scorer, min_names)
+    committed = commit_extension(spark, ext, root, version)
+    for change in changes:
+        _note(spark, store, "booked", change)
+    return ext, version, committed
 
 
 # ------------------------------------------------------------------ the daily job
 
+def extend_on_each_basis(spark: SparkSession, store: str, root: str, scorer: M.LinearFit, bounds: dict, target_date,
+                         min_names: int = 20) -> DataFrame:
+    """Continue the latest saved book once with adjusted and once with close returns, each from the same state.
+
+    Both are committed as new versions of it; `<root>/steps` tells which is which, or what failed.
+    """
+    state, version = load_latest_state(spark, root)
+    clean, out = S.read_price_table(spark, store), None
+    for basis in ("adjusted", "close"):
+        try:
+            ext = extend_book(spark, clean, state, bounds, target_date, basis, f"{root}/extensions/{uuid.uuid4().hex}", scorer, min_names)
+            step = (basis, True, f"version {commit_extension(spark, ext, root, version)}")
+        except Exception as e:
+            _steps(spark, [(basis, False, f"{type(e).__name__}: {e}")]).write.mode("append").parquet(f"{root}/steps")
+            raise
+        _steps(spark, [step]).write.mode("append").parquet(f"{root}/steps")
+        rows = ext.results.select(F.lit(basis).alias("basis"), "*")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def start_book(spark: SparkSession, clean: DataFrame, root: str, score: str = "ensemble", h: int = 21, min_names: int = 20,
+               split_date="2020-01-01", history_start="2021-01-01") -> None:
+    """Fit and freeze the model, book the history with it, and save both as what later runs continue.
+
+    `score` is "ensemble", the blend of the three fitted models, or "momentum", which needs a clip bound only.
+    """
+    from barwise.plans.panels import MOMENTUM_FACTORS, history_panel, research_factor_panel
+    from barwise.plans.research import MOMENTUM, load_model, model_inputs, save_model, train_models
+    from barwise.schema import FACTOR_COLUMNS
+
+    if score == "ensemble":
+        factors = FACTOR_COLUMNS
+        r = train_models(research_factor_panel(clean), split_date)
+        prepared, bounds = r.prepared, r.bounds
+        save_model(spark, r.fits, r.weights, bounds, f"{root}/model", r.ics)
+    else:
+        factors = MOMENTUM_FACTORS
+        prepared, _, _, bounds = model_inputs(research_factor_panel(clean, factors=factors), split_date, factors)
+        save_model(spark, [MOMENTUM], {"momentum": 1.0}, bounds, f"{root}/model")
+    scorer, bounds = load_model(spark, f"{root}/model")
+    hist = materialize(history_panel(prepared, clean, bounds, history_start, factors), "history")
+    book = BT.run_history_book(BT.book_setup(hist, M.ensemble_score(hist, scorer, factors), h, min_names), h)
+    write_baseline(spark, final_state(book, h), book.results, weight_labels(book.weights), root)
+
+
 def daily_update(spark: SparkSession, inputs, root: str, target_date, as_of, h: int = 21,
                  min_names: int = 20, split_date="2020-01-01", history_start="2021-01-01",
-                 new_feed: DataFrame | None = None, merge_late: bool = False) -> DataFrame:
+                 new_feed: DataFrame | None = None, merge_late: bool = False, score: str = "ensemble",
+                 basis: str = "adjusted", force_full_refresh: bool = False) -> DataFrame:
     """Ingest, restore, extend, export, save and check; one row per step with its outcome.
 
-    With `merge_late`, bars are merged into the stored table by ticker and date, also those on or
-    before its last date, so that one session's bars may come in several deliveries.
+    The first run fits the model and books the history; later ones only load them.  New bars are those after
+    the stored ones.  With `merge_late` or `force_full_refresh` all of a delivery is merged by ticker and date,
+    and sessions that were booked without some of it are restated.
 
-    A failing step stops the run and is reported; state is committed only after the
-    extension and exports succeeded.
+    A failing step stops the run and is reported; state is committed only after the extension succeeded.
     """
-    from barwise.plans.research import model_inputs
-    from barwise.plans.panels import MOMENTUM_FACTORS, history_panel, research_factor_panel
+    from barwise.plans.research import load_model
     from barwise.sources.export import export_validation_parquet, export_weights_csv
     from barwise.operators.returns import weights_with_returns
 
@@ -252,44 +367,34 @@ def daily_update(spark: SparkSession, inputs, root: str, target_date, as_of, h:
     try:
         if _commit_log(spark, state_root) is None:
             S.write_price_table(inputs.clean(), store)
+            start_book(spark, S.read_price_table(spark, store), state_root, score, h, min_names, split_date, history_start)
+            steps.append(("start", True, f"history booked with the {score} score"))
         feed = inputs.bar_reloads if new_feed is None else new_feed
-        if merge_late:
+        if merge_late or force_full_refresh:
             batch = materialize(bars_clean(feed, inputs.universe(), None, as_of))
-            S.upsert_into_store(spark, store, batch)
+            merge_late_bars(spark, store, batch)
             steps.append(("ingest:merge", True, f"{batch.count()} bars merged"))
         else:
             ing = eod_ingest(spark, store, feed, inputs.universe(), as_of).collect()
             steps += [(f"ingest:{r['step']}", r["ok"], r["detail"]) for r in ing]
         clean = S.read_price_table(spark, store)
-        base_clean = inputs.clean()
-        # The book's momentum score needs one factor and its training bound.
-        fp = research_factor_panel(base_clean, factors=MOMENTUM_FACTORS)
-        prepared, _, _, bounds = model_inputs(fp, split_date, MOMENTUM_FACTORS)
+        scorer, bounds = load_model(spark, f"{state_root}/model")
         state, version = load_latest_state(spark, state_root)
-        if state is None:
-            hist = materialize(history_panel(prepared, base_clean, bounds, history_start, MOMENTUM_FACTORS))
-            book = BT.run_history_book(BT.book_setup(hist, "tech_mom_21d", h, min_names), h)
-            write_baseline(spark, final_state(book, h), book.results, weight_labels(book.weights), state_root)
-            state, version = load_latest_state(spark, state_root)
-        history = load_history(spark, state_root, version)
         steps.append(("restore", True, f"version {version}, last date {state.last_date}"))
-        gate = Q.update_gate(history, target_date).first()
+        gate = Q.update_gate(load_history(spark, state_root, version), target_date).first()
         steps.append(("gate", True, f"{gate['action']} ({gate['days_behind']} days behind)"))
-        if gate["action"] == "export_only":
+        if gate["action"] == "export_only" and unbooked_changes(spark, store)[1] is None:
             steps.append(("extend", True, "already current; history untouched"))
         else:
-            ext = extend_book(spark, clean, state, bounds, target_date, "adjusted", f"{root}/extension",
-                              min_names=min_names)
-            steps.append(("extend", True, f"{ext.results.count()} new sessions"))
-            all_weights = load_weights(spark, state_root, version).unionByName(weight_labels(ext.weights))
-            csv = export_weights_csv(spark, all_weights, f"{root}/exports").collect()
+            ext, since, version = continue_book(spark, store, state_root, scorer, bounds, target_date, basis, min_names)
+            steps.append(("extend", True, f"{ext.results.count()} sessions after version {since}"))
+            steps.append(("save_state", True, f"version {version}"))
+            csv = export_weights_csv(spark, load_weights(spark, state_root, version), f"{root}/exports").collect()
             steps.append(("export_csv", True, f"{len(csv)} files"))
-            if ext.weights.limit(1).count() > 0:
+            if not ext.weights.isEmpty():
                 wr = weights_with_returns(ext.weights, clean)
                 export_validation_parquet(spark, wr, f"{root}/exports").count()
             steps.append(("export_validation", True, "written"))
-            nv = commit_extension(spark, ext, state_root, version)
-            steps.append(("save_state", True, f"version {nv}"))
         verdict = Q.bars_quality_verdict(clean).first()
         steps.append(("check", verdict["status"] == "healthy", verdict["summary"]))
         steps.append(("status", True, "success"))

@@ -56,26 +56,34 @@ def write_research(spark: SparkSession, r: Research, out_dir: str) -> None:
                   F.col("pred_weighted").alias("predicted_return"))
      .write.mode("overwrite").parquet(f"{out_dir}/test_predictions"))
     M.decile_analysis(blend, "pred_weighted").write.mode("overwrite").parquet(f"{out_dir}/deciles")
+    save_model(spark, r.fits, r.weights, r.bounds, out_dir, r.ics)
+    spark.createDataFrame([(r.train.count(), r.test.count())], "train_rows long, test_rows long").write.mode(
+        "overwrite").parquet(f"{out_dir}/row_counts")
+
+
+# The fixed momentum score as a model, so that books on it are saved and continued like any other.
+MOMENTUM = M.LinearFit("momentum", float("nan"), float("nan"), 0.0, {"tech_mom_21d": 1.0})
+
+
+def save_model(spark: SparkSession, fits: list, weights: dict, bounds: dict, out_dir: str, ics: dict | None = None) -> None:
+    """Freeze a model: coefficients, blend weights and clip bounds."""
     coef = None
-    for f in r.fits:
+    for f in fits:
         d = f.to_df(spark)
         coef = d if coef is None else coef.unionByName(d)
     coef.write.mode("overwrite").parquet(f"{out_dir}/coefficients")
-    spark.createDataFrame([(m, float(w), r.ics.get(m)) for m, w in r.weights.items()],
+    spark.createDataFrame([(m, float(w), (ics or {}).get(m)) for m, w in weights.items()],
                           "model string, weight double, ic double").write.mode("overwrite").parquet(
         f"{out_dir}/blend_weights")
-    spark.createDataFrame([(f, lo, hi) for f, (lo, hi) in r.bounds.items()],
+    spark.createDataFrame([(f, lo, hi) for f, (lo, hi) in bounds.items()],
                           "factor string, q01 double, q99 double").write.mode("overwrite").parquet(
         f"{out_dir}/clip_bounds")
-    spark.createDataFrame([(r.train.count(), r.test.count())], "train_rows long, test_rows long").write.mode(
-        "overwrite").parquet(f"{out_dir}/row_counts")
 
 
-def load_model(spark: SparkSession, out_dir: str):
-    """Read back a frozen model: fits, blend weights and clip bounds."""
-    coef = spark.read.parquet(f"{out_dir}/coefficients").collect()
+def load_model(spark: SparkSession, out_dir: str) -> tuple[M.LinearFit, dict]:
+    """The blend of a frozen model as one fit, and its clip bounds."""
     fits = {}
-    for row in coef:
+    for row in spark.read.parquet(f"{out_dir}/coefficients").collect():
         fit = fits.setdefault(row["model"], M.LinearFit(row["model"], M.MODELS.get(row["model"], 0.0),
                                                         row["lambda"], 0.0, {}))
         if row["feature"] == "(intercept)":
@@ -84,4 +92,4 @@ def load_model(spark: SparkSession, out_dir: str):
             fit.coef[row["feature"]] = row["coefficient"]
     weights = {r["model"]: r["weight"] for r in spark.read.parquet(f"{out_dir}/blend_weights").collect()}
     bounds = {r["factor"]: (r["q01"], r["q99"]) for r in spark.read.parquet(f"{out_dir}/clip_bounds").collect()}
-    return [fits[m] for m in M.MODELS if m in fits], weights, bounds
+    return M.ensemble_fit(list(fits.values()), weights), bounds

@@ -8,12 +8,13 @@ of the touched months is staged first, so a job never reads files it is overwrit
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwise.schema import BAR_COLUMNS
 from barwise.session import materialize
-from barwise.sources.bars import _lit_date, in_range, latest_delivery
+from barwise.functions.sizing import broadcast_if_small
+from barwise.sources.bars import _lit_date, in_range, latest_delivery, trading_calendar
 
 MONTH = "month"
 
@@ -34,6 +35,33 @@ def symbol_coverage(bars: DataFrame, universe: DataFrame) -> DataFrame:
     return universe.join(per, "ticker", "left").select("ticker", (n > 0).alias("has_rows"), n.alias("n_rows"), "first_date", "last_date")
 
 
+def refetch_ranges(stored: DataFrame, universe: DataFrame) -> DataFrame:
+    """What each symbol of the universe lacks: one row for each unbroken run of sessions without its bars.
+
+    A symbol lacks sessions after its first bar only, and all of them if it has none.  A run that `reaches_end`
+    may be a failed fetch or a delisting.  Sessions are the stored dates, so weekends never break a run.
+    """
+    sessions = broadcast_if_small(materialize(trading_calendar(stored), "sessions"))
+    last = sessions.agg(F.max("session_idx")).first()[0] or 0
+    held = universe.select("ticker").join(stored.select("ticker", "date").join(sessions, "date"), "ticker", "left")
+    following = F.lead("session_idx").over(Window.partitionBy("ticker").orderBy("session_idx"))
+    gaps = held.select("ticker", (F.coalesce("session_idx", F.lit(0)) + 1).alias("first"),
+                       (F.coalesce(following, F.lit(last + 1)) - 1).alias("last")).where("first <= last")
+    on = lambda column, name: sessions.select(F.col("session_idx").alias(column), F.col("date").alias(name))
+    return (gaps.join(on("first", "start_date"), "first").join(on("last", "end_date"), "last")
+            .select("ticker", "start_date", "end_date", (F.col("last") - F.col("first") + 1).alias("n_sessions"),
+                    (F.col("last") == last).alias("reaches_end")))
+
+
+def earliest_change(stored: DataFrame, batch: DataFrame):
+    """The first date on which merging `batch` adds a bar or changes one; None if it does neither."""
+    values = [c for c in BAR_COLUMNS if c not in ("ticker", "date", "fetched_at")]
+    side = lambda df, name: df.select("ticker", "date", F.struct("fetched_at", F.struct(*values).alias("values")).alias(name))
+    both = side(batch, "new").join(side(stored, "old"), ["ticker", "date"], "left")
+    newer = (F.col("new.fetched_at") >= F.col("old.fetched_at")) & ~F.col("new.values").eqNullSafe(F.col("old.values"))
+    return both.where(F.col("old").isNull() | newer).agg(F.min("date")).first()[0]
+
+
 def _clustered(df: DataFrame) -> DataFrame:
     """Rows of a month together, in as many tasks as its size needs, ordered by ticker and date."""
     return df.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "ticker", "date")
