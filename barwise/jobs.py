@@ -42,7 +42,7 @@ from barwise.plans.panels import (
     prepared_panel,
     research_factor_panel,
 )
-from barwise.plans.research import model_inputs, train_models, write_research
+from barwise.plans.research import model_inputs, train_models, walk_forward, write_research
 from barwise.schema import FACTOR_COLUMNS, LABEL
 from barwise.session import materialize, run_dir
 from barwise.sources import store as S
@@ -227,7 +227,7 @@ def forward_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def factor_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = _clean(spark, data_dir, FACTOR_INPUTS)
+    clean = materialize(_clean(spark, data_dir, FACTOR_INPUTS), "clean")
     as_of = L.default_as_of(clean)
     dates = spark.range(1).select(F.lit(as_of).cast("date").alias("date"))
     return L.live_factors(clean, dates).select(*KEYS, *FACTOR_COLUMNS)
@@ -388,6 +388,12 @@ def factor_research_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.model_selection(M.ensemble_blend(r.test, r.fits, r.weights))
 
 
+def walk_forward_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well models fitted on earlier years predict each year."""
+    _, fp = _panels(spark, data_dir)
+    return walk_forward(spark, fp, prepared_panel(fp), run_dir(spark, "walk_forward_training"))
+
+
 def _history(clean, factors=FACTOR_COLUMNS):
     """The history panel of clean bars, and the pooled training bounds it is clipped to."""
     fp = research_factor_panel(clean, factors=factors)

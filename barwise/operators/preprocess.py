@@ -1,18 +1,18 @@
 """Preparing the factor panel for modelling: screens, winsorising, imputation and clip bounds.
 
-Per-date statistics are computed with a grouped aggregate (partial aggregation, one small row
-per date) and broadcast back after a size check, so the wide panel is never reshuffled for them.
-Pooled bounds use a distributed exact method: approximate brackets first, then only the values
-inside the bracket are ranked, so no task ever holds a factor's whole column.
+The rows of a date, bounded by the names that trade on it, are clipped and filled together: one sort of a
+matrix gives the percentiles of all factors.  Pooled bounds are exact too, but found by counting: each pass over
+the panel counts the values of ever narrower ranges, so no task holds or sorts a factor's whole column.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.functions.columns import clip, clip_if_bounded, fin
-from barwise.functions.sizing import broadcast_if_small
 from barwise.schema import FACTOR_COLUMNS, LABEL
 from barwise.sources.bars import _lit_date
 
@@ -30,12 +30,24 @@ def finite_or_null(panel: DataFrame, factors=FACTOR_COLUMNS) -> DataFrame:
     return panel.withColumns({f: fin(F.col(f)) for f in factors})
 
 
-def _per_date_quantiles(panel: DataFrame, factors, probs, by=("date",)) -> DataFrame:
-    aggs = []
-    for i, f in enumerate(factors):
-        aggs.append(F.percentile(F.col(f), list(probs)).alias(f"_q{i}"))
-        aggs.append(F.count(F.col(f)).alias(f"_n{i}"))
-    return panel.groupBy(*by).agg(*aggs)
+def _percentiles(ordered: np.ndarray, n: np.ndarray, p: float) -> np.ndarray:
+    """The percentile of each column of sorted values, of which the first `n` count, by linear interpolation."""
+    place = np.maximum(n - 1, 0) * p
+    low, high = np.floor(place).astype(int), np.ceil(place).astype(int)
+    below, above = np.take_along_axis(ordered, np.vstack([low, high]), 0)
+    return np.where(below == above, below, (high - place) * below + (place - low) * above)
+
+
+def _matrix_by_date(panel: DataFrame, factors, by, prepare) -> DataFrame:
+    """Replace the factors of each date by what `prepare` makes of their matrix (rows x factors, missing as NaN)."""
+    factors = list(factors)
+
+    def one(day: pa.Table) -> pa.Table:
+        values = prepare(np.column_stack([day[f].to_numpy().astype(float) for f in factors]))
+        new = {f: pa.array(values[:, i], from_pandas=True) for i, f in enumerate(factors)}
+        return pa.table({c: new.get(c, day[c]) for c in day.column_names})
+
+    return panel.groupBy(*by).applyInArrow(one, panel.schema)
 
 
 def winsorize_impute(panel: DataFrame, factors=FACTOR_COLUMNS, lower: float = 0.02,
@@ -44,28 +56,25 @@ def winsorize_impute(panel: DataFrame, factors=FACTOR_COLUMNS, lower: float = 0.
     fill gaps with the median; otherwise fill gaps with 0 and do not clip.
 
     Clipping is monotone and the bounds bracket the median, so the median of the clipped values
-    equals the median of the raw ones; one percentile aggregate per factor suffices.
+    equals the median of the raw ones.
     """
-    stats = broadcast_if_small(_per_date_quantiles(panel, factors, (lower, 0.5, upper), by))
-    joined = panel.join(stats, list(by))
-    out = {}
-    for i, f in enumerate(factors):
-        q, n, x = F.col(f"_q{i}"), F.col(f"_n{i}"), F.col(f)
-        enough = F.coalesce(clip(x, q[0], q[2]), q[1])
-        out[f] = F.when(n > min_count, enough).otherwise(F.coalesce(x, F.lit(0.0)))
-    cols = [c for c in panel.columns if c not in factors]
-    return joined.select(*cols, *[out[f].alias(f) for f in factors])
+    def prepare(x):
+        ordered, n = np.sort(x, axis=0), np.sum(~np.isnan(x), axis=0)
+        low, middle, high = (_percentiles(ordered, n, p) for p in (lower, 0.5, upper))
+        filled = np.where(np.isnan(x), middle, np.maximum(np.minimum(x, high), low))
+        return np.where(n > min_count, filled, np.nan_to_num(x, nan=0.0))
+
+    return _matrix_by_date(panel, factors, by, prepare)
 
 
 def winsorize_by_date(panel: DataFrame, factors=FACTOR_COLUMNS, lower: float = 0.01,
                       upper: float = 0.99, by=("date",)) -> DataFrame:
     """Per-date clip to [p_lower, p_upper] without filling (the training-set second clip)."""
-    stats = broadcast_if_small(_per_date_quantiles(panel, factors, (lower, upper), by))
-    joined = panel.join(stats, list(by))
-    cols = [c for c in panel.columns if c not in factors]
-    clipped = [clip(F.col(f), F.col(f"_q{i}")[0], F.col(f"_q{i}")[1]).alias(f)
-               for i, f in enumerate(factors)]
-    return joined.select(*cols, *clipped)
+    def prepare(x):
+        ordered, n = np.sort(x, axis=0), np.sum(~np.isnan(x), axis=0)
+        return np.maximum(np.minimum(x, _percentiles(ordered, n, upper)), _percentiles(ordered, n, lower))
+
+    return _matrix_by_date(panel, factors, by, prepare)
 
 
 def missing_share_filter(panel: DataFrame, factors=FACTOR_COLUMNS, max_share: float = 0.3) -> DataFrame:
@@ -131,74 +140,77 @@ def _unpivot(panel: DataFrame, factors) -> DataFrame:
             .filter(F.col("value").isNotNull()))
 
 
-def clip_bounds_fit(panel: DataFrame, factors=FACTOR_COLUMNS, probs=(0.01, 0.99),
-                    accuracy: int = 100_000) -> DataFrame:
+def _ordinals(x: np.ndarray) -> np.ndarray:
+    """Unsigned integers in the order of the numbers; equal numbers have equal ones."""
+    bits = (x + 0.0).view(np.uint64)
+    return np.where(bits >> np.uint64(63), ~bits, bits | np.uint64(1 << 63))
+
+
+def _number(ordinal: int) -> float:
+    bits = ordinal ^ (1 << 63) if ordinal >> 63 else ordinal ^ (2**64 - 1)
+    return float(np.uint64(bits).view(np.float64))
+
+
+def _counts_within(panel: DataFrame, factors: list, ranges: list[tuple]) -> list[tuple]:
+    """How many values fall to each step of the ranges (factor, lowest, highest ordinal, bits of a step)."""
+    def count(batches):
+        found = [[] for _ in ranges]
+        for batch in batches:
+            columns = {}
+            for slot, (i, low, high, bits) in enumerate(ranges):
+                if i not in columns:
+                    x = batch.column(i).to_numpy(zero_copy_only=False).astype(float)
+                    columns[i] = _ordinals(x[~np.isnan(x)])
+                u = columns[i]
+                inside = u[(u >= np.uint64(low)) & (u <= np.uint64(high))] - np.uint64(low)
+                found[slot].append(np.unique(inside >> np.uint64(bits), return_counts=True))
+        for slot, parts in enumerate(found):
+            if parts:
+                steps, n = (np.concatenate(x) for x in zip(*parts))
+                yield pa.RecordBatch.from_pydict({"slot": np.full(len(steps), slot, np.int32), "step": steps.view(np.int64), "n": n.astype(np.int64)})
+
+    counts = panel.select(*factors).mapInArrow(count, "slot int, step long, n long").groupBy("slot", "step").agg(F.sum("n").alias("n")).toArrow()
+    slot, step, n = (counts[c].to_numpy() for c in ("slot", "step", "n"))
+    order = np.lexsort((step.view(np.uint64), slot))
+    edges = np.searchsorted(slot[order], np.arange(len(ranges) + 1))
+    return [(step[order[a:b]].view(np.uint64), n[order[a:b]]) for a, b in zip(edges, edges[1:])]
+
+
+def clip_bounds_fit(panel: DataFrame, factors=FACTOR_COLUMNS, probs=(0.01, 0.99), few: int = 4096) -> DataFrame:
     """Pooled exact percentiles (linear interpolation) of each factor: (factor, q01, q99).
 
-    Distributed and exact: a `percentile_approx` pass brackets each target order statistic
-    between two values whose ranks are guaranteed to straddle it; a second pass counts values
-    below the bracket and ranks only the distinct values inside it, a set of about
-    4 / accuracy of the rows.  If a bracket ever fails its count check it widens to the whole
-    range, which is still exact, only slower.
+    Each pass over the panel counts the values of at most `few` equal steps of a range, for all factors at
+    once; the step that holds the wanted value is the next range.  Once a range holds only `few` values,
+    they are counted one by one.  Ranges are cut by the binary form of numbers, so a handful of passes is
+    enough for any distribution.
     """
-    long = _unpivot(panel, factors)
-    eps = 2.0 / accuracy
-    qs = []
-    for p in probs:
-        qs += [max(p - eps, 0.0), min(p + eps, 1.0)]
-    approx = long.groupBy("factor").agg(
-        F.count("value").alias("n"),
-        F.percentile_approx("value", qs, accuracy).alias("_aq"),
-        F.min("value").alias("_mn"), F.max("value").alias("_mx"))
-    rows = []
-    for j, p in enumerate(probs):
-        pos = (F.col("n") - 1) * F.lit(p)
-        rows.append(approx.select(
-            "factor", "n", F.lit(j).alias("j"), pos.alias("pos"),
-            F.col("_aq")[2 * j].alias("lo"), F.col("_aq")[2 * j + 1].alias("hi"),
-            "_mn", "_mx"))
-    targets = rows[0]
-    for r in rows[1:]:
-        targets = targets.unionByName(r)
-    targets = broadcast_if_small(targets)
-    # Check each bracket: values below lo must be at most floor(pos), values up to hi at least
-    # floor(pos) + 2 (or all); otherwise widen to the whole range.
-    checks = (long.join(targets, "factor")
-              .groupBy("factor", "j")
-              .agg(F.sum((F.col("value") < F.col("lo")).cast("long")).alias("below"),
-                   F.sum((F.col("value") <= F.col("hi")).cast("long")).alias("upto")))
-    t2 = targets.join(checks, ["factor", "j"], "left").withColumn("k", F.floor("pos").cast("long"))
-    ok = (F.col("below") <= F.col("k")) & (F.col("upto") >= F.least(F.col("k") + 2, F.col("n")))
-    t2 = t2.select("factor", "j", "n", "pos", "k",
-                   F.when(ok, F.col("lo")).otherwise(F.col("_mn")).alias("lo"),
-                   F.when(ok, F.col("hi")).otherwise(F.col("_mx")).alias("hi"))
-    t2 = broadcast_if_small(t2)
-    inside = (long.join(t2, "factor")
-              .filter((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-              .groupBy("factor", "j", "value").agg(F.count("*").alias("c")))
-    below = (long.join(t2, "factor").filter(F.col("value") < F.col("lo"))
-             .groupBy("factor", "j").agg(F.count("*").alias("below")))
-    w = Window.partitionBy("factor", "j").orderBy("value")
-    ranked = (inside.join(below, ["factor", "j"], "left")
-              .withColumn("_end", F.coalesce(F.col("below"), F.lit(0))
-                          + F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("_start", F.col("_end") - F.col("c")))
-    # Order statistic k (0-based) is the value whose run [_start, _end) contains k.
-    ranked = ranked.join(t2.select("factor", "j", "pos", "k", "n"), ["factor", "j"])
-    lo_v = F.min(F.when((F.col("_start") <= F.col("k")) & (F.col("k") < F.col("_end")), F.col("value")))
-    hi_v = F.min(F.when((F.col("_start") <= F.col("k") + 1) & (F.col("k") + 1 < F.col("_end")),
-                        F.col("value")))
-    stats = ranked.groupBy("factor", "j").agg(lo_v.alias("a"), hi_v.alias("b"),
-                                              F.first("pos").alias("pos"), F.first("k").alias("k"))
-    frac = F.col("pos") - F.col("k")
-    q = F.when(F.col("b").isNull() | (frac == 0), F.col("a")).otherwise(
-        F.col("a") + frac * (F.col("b") - F.col("a")))
-    stats = stats.select("factor", "j", q.alias("q"))
-    out = (stats.groupBy("factor")
-           .agg(F.max(F.when(F.col("j") == 0, F.col("q"))).alias("q01"),
-                F.max(F.when(F.col("j") == 1, F.col("q"))).alias("q99")))
-    names = panel.sparkSession.createDataFrame([(f,) for f in factors], "factor string")
-    return names.join(out, "factor", "left")
+    factors, spark = list(factors), panel.sparkSession
+    sizes = panel.agg(*[F.count(f).alias(f) for f in factors]).first()
+    places = {(i, p): (sizes[f] - 1) * p for i, f in enumerate(factors) if sizes[f] for p in probs}
+    # The range of each wanted value, by factor and rank, with the number of values below it and within it.
+    wanted = {(i, int(rank)): (0, 2**64 - 1, 0, sizes[factors[i]])
+              for (i, _), place in places.items() for rank in (np.floor(place), np.ceil(place))}
+    while any(low < high for low, high, *_ in wanted.values()):
+        step_bits = lambda low, high, n: 0 if n <= few else max(0, (high - low).bit_length() - (few.bit_length() - 1))
+        ranges = sorted({(i, low, high, step_bits(low, high, n)) for (i, _), (low, high, _, n) in wanted.items() if low < high})
+        counted = dict(zip(ranges, _counts_within(panel, factors, ranges)))
+        for (i, rank), (low, high, below, n) in wanted.items():
+            if low < high:
+                bits = step_bits(low, high, n)
+                steps, counts = counted[i, low, high, bits]
+                upto = below + np.cumsum(counts)
+                at = int(np.searchsorted(upto, rank, side="right"))
+                first = low + (int(steps[at]) << bits)
+                wanted[i, rank] = (first, min(high, first + (1 << bits) - 1), int(upto[at] - counts[at]), int(counts[at]))
+
+    def percentile(i: int, p: float):
+        if (i, p) not in places:
+            return None
+        place = places[i, p]
+        low, high = (_number(wanted[i, int(rank)][0]) for rank in (np.floor(place), np.ceil(place)))
+        return float(low if low == high else low + (place - np.floor(place)) * (high - low))
+
+    return spark.createDataFrame([(f, *[percentile(i, p) for p in probs]) for i, f in enumerate(factors)], "factor string, q01 double, q99 double")
 
 
 def clip_bounds_fit_approx(panel: DataFrame, factors=FACTOR_COLUMNS, probs=(0.01, 0.99),

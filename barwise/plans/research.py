@@ -4,11 +4,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwise.operators import model as M
-from barwise.operators.preprocess import bounds_dict, model_panels
+from barwise.operators.preprocess import (
+    bounds_dict,
+    clip_bounds_apply,
+    clip_bounds_fit,
+    complete_cases,
+    label_outlier_trim,
+    model_panels,
+    winsorize_by_date,
+)
 from barwise.schema import FACTOR_COLUMNS, LABEL
 from barwise.session import materialize
 
@@ -93,3 +101,39 @@ def load_model(spark: SparkSession, out_dir: str) -> tuple[M.LinearFit, dict]:
     weights = {r["model"]: r["weight"] for r in spark.read.parquet(f"{out_dir}/blend_weights").collect()}
     bounds = {r["factor"]: (r["q01"], r["q99"]) for r in spark.read.parquet(f"{out_dir}/clip_bounds").collect()}
     return M.ensemble_fit(list(fits.values()), weights), bounds
+
+
+def walk_forward(spark: SparkSession, fp: DataFrame, prepared: DataFrame, out_dir: str, min_train: int = 100, horizon: int = 21,
+                 seed: int = 42, k: int = 10) -> DataFrame:
+    """Refit the models for each calendar year on earlier rows only, and judge them on that year.
+
+    Rows train for a year if they and the end of their label, `horizon` rows on, lie before it.  `fp` is the
+    factor panel and `prepared` its imputed rows.  Years with fewer than `min_train` training rows are left out.
+    Returns (test_year, model, n_train, n_test, ic); `simple` is the mean of the three predictions.  Each year's
+    test predictions, coefficients and clip bounds are written under `out_dir`.
+    """
+    ends = fp.select("ticker", "date", F.lead("date", horizon).over(Window.partitionBy("ticker").orderBy("date")).alias("label_end"))
+    rows = materialize(prepared.join(ends, ["ticker", "date"]).withColumn("year", F.year("date")), "walk-forward")
+    needed, out = [LABEL, *FACTOR_COLUMNS], []
+    usable = lambda part: complete_cases(label_outlier_trim(part.withColumn("split", F.lit("own"))), needed)
+    # One pass for each year: a history has few of them.
+    for year in sorted(r["year"] for r in rows.select("year").distinct().collect()):
+        start = F.make_date(F.lit(year), F.lit(1), F.lit(1))
+        train = materialize(winsorize_by_date(usable(rows.where((F.col("date") < start) & (F.col("label_end") < start)))), "walk-forward-train")
+        n_train = train.count()
+        if n_train < min_train:
+            continue
+        bounds = bounds_dict(clip_bounds_fit(train))
+        test = materialize(clip_bounds_apply(usable(rows.where(F.col("year") == year)), bounds), "walk-forward-test")
+        n_test = test.count()
+        if not n_test:
+            continue
+        fm = M.fold_moments(M.random_folds(train, k, seed), FACTOR_COLUMNS, LABEL, k)
+        fits = [M.fit_cv(fm, m) for m in M.MODELS]
+        equal = {m: 1.0 / len(fits) for m in M.MODELS}
+        blend = M.ensemble_blend(test, fits, equal).drop("pred_weighted")
+        save_model(spark, fits, equal, bounds, f"{out_dir}/test_year={year}")
+        blend.write.mode("overwrite").parquet(f"{out_dir}/test_year={year}/test_predictions")
+        ics = blend.agg(*[M.pearson(F.col(f"pred_{m}"), F.col(LABEL)).alias(m) for m in [*M.MODELS, "simple"]]).first()
+        out += [(year, m, n_train, n_test, ics[m]) for m in [*M.MODELS, "simple"]]
+    return spark.createDataFrame(out, "test_year int, model string, n_train long, n_test long, ic double")
