@@ -188,7 +188,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
 
     share = min(1.0, SAMPLE / size["n"])
     sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))).select("vector").limit(2 * SAMPLE).toArrow()
-    depth = max(0, min(DEPTH, int(size["n"] / LEAST_LEAF).bit_length() - 1))
+    depth = max(1, min(DEPTH, int(size["n"] / LEAST_LEAF).bit_length() - 1))
     forest = fit_forest(_matrix(sample.column("vector").combine_chunks()), size["square"] ** 0.5, depth)
     shared = spark.sparkContext.broadcast(forest)
 
