@@ -99,7 +99,7 @@ class Finder:
 
     def find(self, text: str) -> list[tuple[int, int, int, int]]:
         """Item id, start, end and edits of each match, in characters of the text."""
-        plain, found, tried = normal(text), [], {}
+        plain, found, tried, starts = normal(text), [], set(), {}
         if not len(self.hits) or not plain:
             return found
         for last, of in self.hits.iter(plain):
@@ -110,16 +110,18 @@ class Finder:
                     if at_boundaries(plain, start, last + 1):
                         found.append((item, start, last + 1, 0))
                     continue
-                # Hits of one match put its start in nearly the same place.
-                if any(abs(start - s) <= budget for s in tried.get(k, ())):
+                # Other pieces of a match that was found put its start in nearly the same place.  A hit near one
+                # that failed is searched all the same, since its match may reach further.
+                if (k, start) in tried or any(abs(start - s) <= budget for s in starts.get(k, ())):
                     continue
-                tried.setdefault(k, []).append(start)
+                tried.add((k, start))
                 left = max(0, start - budget)
-                part = plain[left:start + len(pattern) + budget]
+                part = plain[left:max(0, start + len(pattern) + budget)]
                 edits, end = nearest_end(pattern, part)
                 if edits <= budget:
                     _, size = nearest_end(pattern[::-1], part[:end][::-1])
                     found.append((item, left + end - size, left + end, edits))
+                    starts.setdefault(k, []).append(left + end - size)
         return self._in_text(text, found) if found else found
 
     @staticmethod

@@ -217,6 +217,27 @@ def test_edit_distance_and_matches(spark, docs, empty):
     assert empty.select(benchmark.benchmark_matches(items.limit(0), F.col("text"))).count() == 0
 
 
+def test_no_match_within_the_budget_is_missed():
+    """Items that repeat themselves, in random texts with random edits, against the full edit distance."""
+    rng = random.Random(8)
+    for _ in range(1500):
+        unit = "".join(rng.choices("ab c", k=rng.randint(2, 9)))
+        item = benchmark.normal((unit * 40)[:rng.randint(30, 90)] + "".join(rng.choices("abcd", k=rng.randint(0, 20))))
+        if benchmark.is_short(item):
+            continue
+        budget = int(len(item) * 0.1)
+        held = list(item)
+        for _ in range(rng.randint(0, budget + 2)):
+            at = rng.randrange(len(held))
+            held[at:at + rng.randint(0, 1)] = rng.choice(["", "a", "x", "b"])
+        around = lambda: (unit * 20)[:rng.randint(0, 60)] + "".join(rng.choices("abcd ", k=rng.randint(0, 30)))
+        text = around() + "".join(held) + around()
+        least, _ = benchmark.nearest_end(item, benchmark.normal(text))
+        found = benchmark.Finder([(1, item)], 0.1).find(text)
+        assert bool(found) == (least <= budget), (item, text)
+        assert all(e <= budget for *_, e in found)
+
+
 def test_short_benchmark_items(spark):
     # Made-up benchmark and documents.
     items = spark.createDataFrame([(1, "Who built it?"), (2, "art"), (3, "湖の北にある町の名前は何ですか"), (4, "北の町")], "item_id long, text string")
