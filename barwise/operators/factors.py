@@ -7,15 +7,20 @@ values the frame holds.  Division by zero, NaN and infinity give null.
 
 The pass is three wide `select`s sharing one window specification, so Spark plans a single
 exchange by ticker and a single sort; unused factor columns are pruned by the optimizer when a
-caller selects only one family.
+caller selects only one family.  A caller that wants all factors has their rolling statistics computed together
+(`at_once`), ticker by ticker, with the same results in a fraction of the time.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from barwise.functions.columns import div, fin, flag, no_negative_zero
+from barwise.functions.rolling import rolling
 from barwise.schema import (
     CROSS_SECTION_FACTORS,
     HIGH_LOW_WINDOWS,
@@ -57,12 +62,30 @@ def _lag_cols(horizons) -> list[int]:
     return sorted({k + 1 for k in horizons} | {1, 2})
 
 
-def time_series_factors(bars: DataFrame, by=("ticker",), keep=("close",)) -> DataFrame:
+def _with_statistics(rows: DataFrame, by, wanted: dict) -> DataFrame:
+    """Add the rolling statistics `wanted`: (kind, columns, low, high) by name.  A series is one ticker's rows."""
+    used = sorted({c for _, columns, *_ in wanted.values() for c in columns})
+
+    def one(series: pa.Table) -> pa.Table:
+        series = series.sort_by("date")
+        x = {c: series[c].to_numpy().astype(float) for c in used}
+        for name, (kind, columns, low, high) in wanted.items():
+            values = rolling(kind, [x[c] for c in columns], low, high)
+            series = series.append_column(name, pa.array(values, from_pandas=True))
+        return series
+
+    schema = StructType(list(rows.schema.fields))
+    for name in wanted:
+        schema = schema.add(name, DoubleType())
+    return rows.groupBy(*by).applyInArrow(one, schema)
+
+
+def time_series_factors(bars: DataFrame, by=("ticker",), keep=("close",), at_once: bool = False) -> DataFrame:
     """Add the 49 time-series factors to a bar panel.
 
     `bars` needs ticker, date, high, low, close and volume.  `by` are the partition columns
     (the ticker, plus an as-of date when several lookback windows are computed at once); `keep`
-    are extra input columns carried to the output.
+    are extra input columns carried to the output.  `at_once` suits callers that use most of the factors.
     """
     keys = list(by) + ["date"]
     w = Window.partitionBy(*by).orderBy("date")
@@ -91,50 +114,57 @@ def time_series_factors(bars: DataFrame, by=("ticker",), keep=("close",)) -> Dat
     })
 
     rn, c1, r = F.col("_rn"), F.col("_c1"), F.col("_r")
-    close, vol = F.col("close"), F.col("_vold")
 
     def warm(first: int, e: Column) -> Column:
         return F.when(rn >= first, e)
 
+    statistics: dict = {}
+
+    def roll(kind: str, columns: str, low: int, high: int) -> Column:
+        """A statistic of the rows from `low` to `high` around each row."""
+        if not at_once:
+            return getattr(F, kind)(*[F.col(c) for c in columns.split()]).over(frame(low, high))
+        name = "_".join(["", kind, *columns.split(), str(-low), str(-high)])
+        statistics[name] = (kind, columns.split(), low, high)
+        return F.col(name)
+
     # Layer 2: rolling aggregates.
     l2 = {}
     for k in MOMENTUM_HORIZONS:
         l2[f"tech_mom_{k}d"] = warm(k + 2, div(c1, F.col(f"_c{k + 1}")) - 1)
     for n in VOLATILITY_WINDOWS:
-        l2[f"tech_vol_{n}d"] = warm(n, F.stddev_samp(r).over(frame(-n, -1)))
+        l2[f"tech_vol_{n}d"] = warm(n, roll("stddev_samp", "_r", -n, -1))
     for n in VOLUME_MOMENTUM_WINDOWS:
         # The earlier window [-2n, -n-1] is the recent window [-n, -1] lagged n rows (layer 3).
-        l2[f"_vma{n}"] = F.avg(vol).over(frame(-n, -1))
+        l2[f"_vma{n}"] = roll("avg", "_vold", -n, -1)
     for n in PRICE_VOLUME_CORR_WINDOWS:
-        fr = frame(-n, -1)
-        cov = F.covar_samp(close, vol).over(fr)
-        sd = F.stddev_samp(close).over(fr) * F.stddev_samp(vol).over(fr)
+        cov = roll("covar_samp", "close _vold", -n, -1)
+        sd = roll("stddev_samp", "close", -n, -1) * roll("stddev_samp", "_vold", -n, -1)
         l2[f"tech_vol_price_corr_{n}d"] = warm(n, div(cov, sd))
     # Moving averages of the previous n closes; the price-to-average frame [-n-1, -2] is the
     # same average lagged one row (layer 3).
     ma_lengths = sorted({n for pair in MA_CROSS_PAIRS for n in pair} | {12, 26} | set(PRICE_MA_WINDOWS))
     for n in ma_lengths:
-        l2[f"_ma{n}"] = F.avg(close).over(frame(-n, -1))
+        l2[f"_ma{n}"] = roll("avg", "close", -n, -1)
     for n in RSI_WINDOWS:
-        up = F.avg("_gain").over(frame(-n + 1, 0))
-        down = F.avg("_loss").over(frame(-n + 1, 0))
+        up = roll("avg", "_gain", -n + 1, 0)
+        down = roll("avg", "_loss", -n + 1, 0)
         rsi = 100 - 100 / (1 + div(up, F.greatest(down, F.lit(0.001))))
         l2[f"tech_rsi_{n}"] = warm(n, F.when(up.isNotNull() & down.isNotNull(), rsi))
     for n in HIGH_LOW_WINDOWS:
-        fr = frame(-n, -1)
-        l2[f"tech_hl_range_{n}d"] = warm(n, div(F.max("high").over(fr) - F.min("low").over(fr), c1))
-    year = frame(-253, -2)
-    l2["tech_52w_high_ratio"] = warm(252, div(c1, F.max(close).over(year)))
-    l2["tech_52w_low_ratio"] = warm(252, div(c1, F.min(close).over(year)))
-    month = frame(-22, -2)
-    l2["tech_breakout_21d"] = warm(21, flag(c1 > F.max(close).over(month)))
-    l2["tech_breakdown_21d"] = warm(21, flag(c1 < F.min(close).over(month)))
+        l2[f"tech_hl_range_{n}d"] = warm(n, div(roll("max", "high", -n, -1) - roll("min", "low", -n, -1), c1))
+    l2["tech_52w_high_ratio"] = warm(252, div(c1, roll("max", "close", -253, -2)))
+    l2["tech_52w_low_ratio"] = warm(252, div(c1, roll("min", "close", -253, -2)))
+    l2["tech_breakout_21d"] = warm(21, flag(c1 > roll("max", "close", -22, -2)))
+    l2["tech_breakdown_21d"] = warm(21, flag(c1 < roll("min", "close", -22, -2)))
     l2["tech_reversal_1d"] = warm(2, no_negative_zero(-r))
-    l2["tech_reversal_2d"] = warm(2, no_negative_zero(-F.coalesce(F.sum(r).over(frame(-2, -1)), F.lit(0.0))))
-    l2["tech_reversal_5d"] = warm(5, no_negative_zero(-F.coalesce(F.sum(r).over(frame(-5, -1)), F.lit(0.0))))
+    l2["tech_reversal_2d"] = warm(2, no_negative_zero(-F.coalesce(roll("sum", "_r", -2, -1), F.lit(0.0))))
+    l2["tech_reversal_5d"] = warm(5, no_negative_zero(-F.coalesce(roll("sum", "_r", -5, -1), F.lit(0.0))))
     l2["tech_macd"] = warm(26, F.col("_ma12") - F.col("_ma26"))
     # The MACD columns reference the layer-2 means, so they are resolved in a second step.
     macd_expr = l2.pop("tech_macd")
+    if at_once:
+        l1 = _with_statistics(l1, by, statistics)
     l2_df = l1.select(*keys, *carry, "_rn", "_c1", *[e.alias(n) for n, e in l2.items()])
     l2_df = l2_df.withColumn("tech_macd", macd_expr)
 
@@ -203,9 +233,9 @@ def cross_section_factors(panel: DataFrame, by=("date",), keep_market: bool = Fa
     return out if keep_market else out.drop("market_return_21d")
 
 
-def factor_panel(liquid: DataFrame, with_label: bool = True) -> DataFrame:
+def factor_panel(liquid: DataFrame, with_label: bool = True, at_once: bool = True) -> DataFrame:
     """The research factor panel over the liquid panel: keys, close, label and 58 factors."""
-    ts = time_series_factors(liquid, keep=("close",))
+    ts = time_series_factors(liquid, keep=("close",), at_once=at_once)
     if with_label:
         ts = ts.withColumn(LABEL, forward_return(ts))
     return cross_section_factors(ts)

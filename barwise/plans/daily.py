@@ -124,7 +124,7 @@ def extend_book(spark: SparkSession, clean: DataFrame, state: BookState, bounds:
     new = materialize(new.select("date"))
     # Only the factors that the score reads; the optimizer drops the windows of the others.
     factors = ["tech_mom_21d"] if scorer is None else list(scorer.coef)
-    raw = materialize(L.live_factors(clean, new, basis).select("ticker", "date", *factors))
+    raw = materialize(L.live_factors(clean, new, basis, at_once=len(factors) > 10).select("ticker", "date", *factors))
     prepared = materialize(live_preprocess(raw, bounds, factors))
     gates = L.live_gates(clean, new, raw, prepared, basis, min_factor_rows=min_names)
     schedule = materialize(slice_schedule(gates, state.h, state.last_idx))

@@ -65,7 +65,7 @@ def research_factor_panel(clean: DataFrame, persist: bool = True, factors=FACTOR
     `factors` selects the factor columns kept; the optimizer prunes the window expressions of
     the others, so a job that needs one factor does not pay for 58.
     """
-    fp = factor_panel(liquid_filter(clean)).select("ticker", "date", "close", LABEL, *factors)
+    fp = factor_panel(liquid_filter(clean), at_once=len(factors) > 10).select("ticker", "date", "close", LABEL, *factors)
     return materialize(fp, "factors") if persist else fp
 
 
