@@ -14,12 +14,12 @@ caller selects only one family.  A caller that wants all factors has their rolli
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
 
 from barwise.functions.columns import div, fin, flag, no_negative_zero
+from barwise.functions.groups import with_group_columns
+from barwise.functions.ranks import percent_ranks, percentiles
 from barwise.functions.rolling import rolling
 from barwise.schema import (
     CROSS_SECTION_FACTORS,
@@ -63,21 +63,13 @@ def _lag_cols(horizons) -> list[int]:
 
 
 def _with_statistics(rows: DataFrame, by, wanted: dict) -> DataFrame:
-    """Add the rolling statistics `wanted`: (kind, columns, low, high) by name.  A series is one ticker's rows."""
+    """Add the rolling statistics `wanted`: (kind, columns, low, high) by name.  A group is one ticker's rows."""
     used = sorted({c for _, columns, *_ in wanted.values() for c in columns})
 
-    def one(series: pa.Table) -> pa.Table:
-        series = series.sort_by("date")
-        x = {c: series[c].to_numpy().astype(float) for c in used}
-        for name, (kind, columns, low, high) in wanted.items():
-            values = rolling(kind, [x[c] for c in columns], low, high)
-            series = series.append_column(name, pa.array(values, from_pandas=True))
-        return series
+    def statistics(x: np.ndarray) -> np.ndarray:
+        return np.column_stack([rolling(kind, [x[:, used.index(c)] for c in columns], low, high) for kind, columns, low, high in wanted.values()])
 
-    schema = StructType(list(rows.schema.fields))
-    for name in wanted:
-        schema = schema.add(name, DoubleType())
-    return rows.groupBy(*by).applyInArrow(one, schema)
+    return with_group_columns(rows, by, used, wanted, statistics, order=["date"])
 
 
 def time_series_factors(bars: DataFrame, by=("ticker",), keep=("close",), at_once: bool = False) -> DataFrame:
@@ -209,28 +201,35 @@ def percent_rank(x: Column, by=("date",), descending: bool = False) -> Column:
     return F.when(x.isNotNull(), div(F.rank().over(w) - 1, n - 1))
 
 
+# What the ranks are taken of, and whether the highest value comes first.
+RANKED = {
+    "tech_mom_rank_21d": ("tech_mom_21d", False),
+    "tech_mom_rank_63d": ("tech_mom_63d", False),
+    "tech_mom_rank_126d": ("tech_mom_126d", False),
+    "tech_rsi_rank": ("tech_rsi_14", False),
+    "tech_vol_rank": ("tech_vol_mom_21d", False),
+    "tech_vol_rank_21d": ("tech_vol_21d", True),
+    "tech_vol_rank_63d": ("tech_vol_63d", True),
+}
+
+
 def cross_section_factors(panel: DataFrame, by=("date",), keep_market: bool = False) -> DataFrame:
     """Add the 9 per-date cross-sectional factors to a panel holding the time-series factors.
 
-    One exchange by date; each distinct rank order costs one sort inside the date partitions,
-    which are bounded by the number of names trading that day.
+    One exchange by date; the names that trade on a day are ranked together.
     """
-    x = Window.partitionBy(*by)
-    col = F.col
-    with_market = panel.withColumn("market_return_21d", F.median("tech_mom_21d").over(x))
-    ranks = {
-        "tech_mom_rank_21d": percent_rank(col("tech_mom_21d"), by),
-        "tech_mom_rank_63d": percent_rank(col("tech_mom_63d"), by),
-        "tech_mom_rank_126d": percent_rank(col("tech_mom_126d"), by),
-        "tech_rsi_rank": percent_rank(col("tech_rsi_14"), by),
-        "tech_vol_rank": percent_rank(col("tech_vol_mom_21d"), by),
-        "tech_vol_rank_21d": percent_rank(col("tech_vol_21d"), by, descending=True),
-        "tech_vol_rank_63d": percent_rank(col("tech_vol_63d"), by, descending=True),
-        "tech_relative_strength": col("tech_mom_21d") - col("market_return_21d"),
-    }
-    out = with_market.withColumns(ranks)
-    out = out.withColumn("tech_rs_rank", percent_rank(col("tech_relative_strength"), by))
-    return out if keep_market else out.drop("market_return_21d")
+    sources = sorted({source for source, _ in RANKED.values()})
+    names = [*RANKED, "tech_relative_strength", "tech_rs_rank", *(["market_return_21d"] if keep_market else [])]
+
+    def ranks(x: np.ndarray) -> np.ndarray:
+        new = [percent_ranks(x[:, sources.index(source)], descending) for source, descending in RANKED.values()]
+        momentum = x[:, [sources.index("tech_mom_21d")]]
+        market = percentiles(np.sort(momentum, axis=0), np.sum(~np.isnan(momentum), axis=0), 0.5)
+        strength = momentum[:, 0] - market
+        new += [strength, percent_ranks(strength)]
+        return np.column_stack([*new, np.repeat(market, len(x))] if keep_market else new)
+
+    return with_group_columns(panel, by, sources, names, ranks)
 
 
 def factor_panel(liquid: DataFrame, with_label: bool = True, at_once: bool = True) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.functions.columns import clip, clip_if_bounded, fin
+from barwise.functions.groups import with_group_columns
+from barwise.functions.ranks import percentiles
 from barwise.schema import FACTOR_COLUMNS, LABEL
 from barwise.sources.bars import _lit_date
 
@@ -30,26 +32,6 @@ def finite_or_null(panel: DataFrame, factors=FACTOR_COLUMNS) -> DataFrame:
     return panel.withColumns({f: fin(F.col(f)) for f in factors})
 
 
-def _percentiles(ordered: np.ndarray, n: np.ndarray, p: float) -> np.ndarray:
-    """The percentile of each column of sorted values, of which the first `n` count, by linear interpolation."""
-    place = np.maximum(n - 1, 0) * p
-    low, high = np.floor(place).astype(int), np.ceil(place).astype(int)
-    below, above = np.take_along_axis(ordered, np.vstack([low, high]), 0)
-    return np.where(below == above, below, (high - place) * below + (place - low) * above)
-
-
-def _matrix_by_date(panel: DataFrame, factors, by, prepare) -> DataFrame:
-    """Replace the factors of each date by what `prepare` makes of their matrix (rows x factors, missing as NaN)."""
-    factors = list(factors)
-
-    def one(day: pa.Table) -> pa.Table:
-        values = prepare(np.column_stack([day[f].to_numpy().astype(float) for f in factors]))
-        new = {f: pa.array(values[:, i], from_pandas=True) for i, f in enumerate(factors)}
-        return pa.table({c: new.get(c, day[c]) for c in day.column_names})
-
-    return panel.groupBy(*by).applyInArrow(one, panel.schema)
-
-
 def winsorize_impute(panel: DataFrame, factors=FACTOR_COLUMNS, lower: float = 0.02,
                      upper: float = 0.98, min_count: int = 5, by=("date",)) -> DataFrame:
     """Per date and factor: with more than `min_count` values clip to [p_lower, p_upper] and
@@ -60,11 +42,11 @@ def winsorize_impute(panel: DataFrame, factors=FACTOR_COLUMNS, lower: float = 0.
     """
     def prepare(x):
         ordered, n = np.sort(x, axis=0), np.sum(~np.isnan(x), axis=0)
-        low, middle, high = (_percentiles(ordered, n, p) for p in (lower, 0.5, upper))
+        low, middle, high = (percentiles(ordered, n, p) for p in (lower, 0.5, upper))
         filled = np.where(np.isnan(x), middle, np.maximum(np.minimum(x, high), low))
         return np.where(n > min_count, filled, np.nan_to_num(x, nan=0.0))
 
-    return _matrix_by_date(panel, factors, by, prepare)
+    return with_group_columns(panel, by, factors, factors, prepare)
 
 
 def winsorize_by_date(panel: DataFrame, factors=FACTOR_COLUMNS, lower: float = 0.01,
@@ -72,9 +54,9 @@ def winsorize_by_date(panel: DataFrame, factors=FACTOR_COLUMNS, lower: float = 0
     """Per-date clip to [p_lower, p_upper] without filling (the training-set second clip)."""
     def prepare(x):
         ordered, n = np.sort(x, axis=0), np.sum(~np.isnan(x), axis=0)
-        return np.maximum(np.minimum(x, _percentiles(ordered, n, upper)), _percentiles(ordered, n, lower))
+        return np.maximum(np.minimum(x, percentiles(ordered, n, upper)), percentiles(ordered, n, lower))
 
-    return _matrix_by_date(panel, factors, by, prepare)
+    return with_group_columns(panel, by, factors, factors, prepare)
 
 
 def missing_share_filter(panel: DataFrame, factors=FACTOR_COLUMNS, max_share: float = 0.3) -> DataFrame:
