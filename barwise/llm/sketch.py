@@ -84,7 +84,7 @@ def may_reach(texts: DataFrame, column: str, hashes: Callable[[list], np.ndarray
                 if s != current:
                     if current is not None:
                         yield done()
-                    current, counts = s, np.zeros(1 << SLICE_BITS, np.uint8)
+                    current, counts = s, np.zeros(1 << SLICE_BITS, np.min_scalar_type(most))
                 cell = _unpacked(gaps)
                 first = np.flatnonzero(np.diff(cell, prepend=-1))
                 more = counts[cell[first]] + np.diff(np.append(first, len(cell)))

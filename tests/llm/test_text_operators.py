@@ -87,7 +87,7 @@ def test_groups_match_brute_force(docs, texts, empty):
 
 def test_similar_sets_share_a_signature():
     rng = np.random.default_rng(3)
-    for n in [2, 3, 8, 20, 21, 22, 25, 26, 27, 40, 130]:
+    for n in [1, 2, 3, 8, 20, 21, 22, 25, 26, 27, 40, 126, 130, 159, 300]:
         for _ in range(60):
             both = np.unique(rng.integers(1, 2**63, n, dtype=np.uint64))
             lost, more = rng.integers(0, n // 5 + 1, 2)
@@ -95,10 +95,34 @@ def test_similar_sets_share_a_signature():
             same = len(np.intersect1d(both, other))
             if 100 * same < 80 * (len(both) + len(other) - same) or same == len(both) == len(other):
                 continue
-            # Which shared shingles count as frequent is the same for both sets.
-            frequent, many = (lambda t: t % np.uint64(7) < 5), np.intersect1d(both, other)
-            signatures = [set(near_duplicates.signatures(s, np.isin(s, many), np.isin(s, many) & frequent(s), 80).tolist()) for s in (both, other)]
-            assert signatures[0] & signatures[1]
+            # How frequent shared shingles are is the same for both sets.
+            level, many = (lambda t: np.maximum(0, (t % np.uint64(7)).astype(np.int64) - 2)), np.intersect1d(both, other)
+            found = []
+            for tokens in sorted((both, other), key=len):
+                repeated = np.isin(tokens, many)
+                found.append(near_duplicates.signatures(tokens, repeated, np.where(repeated, level(tokens), 0), 80))
+            (small, n_short), (large, _) = found
+            assert np.isin(small[:n_short], large).any()
+
+
+def test_template_pages_match_brute_force(spark):
+    # Pages of one template: 80 words, of which three differ.  Few pairs are similar; most only share the template.
+    rng = random.Random(11)
+    template = [f"w{k}" for k in range(80)]
+    pages = []
+    for i in range(300):
+        words = list(template)
+        for k in (10, 35, 60):
+            words[k] = f"v{k}-{rng.randint(1, 12)}"
+        pages.append(words)
+    sets = [{tuple(w[k:k + 5]) for k in range(76)} for w in pages]
+    group = list(range(300))
+    for a, b in itertools.combinations(range(300), 2):
+        if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(pages)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates.similar_groups(rows).collect()} == dict(enumerate(group))
 
 
 def test_components(spark):
