@@ -168,3 +168,27 @@ def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     from .collocations import collocations
 
     return collocations(read(spark, data_dir, "documents"))
+
+
+def agreeing_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of documents, pages and crawled texts, and whether it agrees with what their sites declare."""
+    from .agreement import HIDDEN, html_language, judge_agreement, main_language
+    from .language import learn
+
+    docs, pages, crawled = [read(spark, data_dir, t) for t in ("documents", "pages", "crawl_texts")]
+    row = lambda source, key, text, declared, url: [F.lit(source).alias("source"), F.col(key).cast("long").alias("id"), text.alias("text"),
+                                                    declared.alias("declared"), url.alias("url")]
+    rows = docs.select(*row("documents", "doc_id", F.col("text"), F.col("lang"), F.lit(None).cast("string")))
+    rows = rows.unionByName(pages.select(*row("pages", "page_id", F.regexp_replace("html", HIDDEN, " "), html_language(F.col("html")), F.col("url"))))
+    rows = rows.unionByName(crawled.select(*row("crawl_texts", "text_id", F.col("text"), F.col("lang"), F.col("url"))))
+    return judge_agreement(rows, *learn(docs.select(F.lower("text").alias("text"), main_language(F.col("lang")).alias("language"))))
+
+
+def edited_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text and benchmark or exam item that leaks into it, with up to a tenth of the item's characters edited."""
+    from .leaks import leaked_items
+
+    items = [read(spark, data_dir, t).select(F.lit(t).alias("item_table"), "item_id", "text") for t in ("benchmark", "exam_items")]
+    texts = [read(spark, data_dir, t).select(F.lit(t).alias("text_table"), F.col(key).cast("long").alias("text_id"), "text")
+             for t, key in (("documents", "doc_id"), ("crawl_texts", "text_id"))]
+    return leaked_items(items[0].unionByName(items[1]), texts[0].unionByName(texts[1]))
