@@ -8,7 +8,7 @@ allowed, further columns are passed on, and empty tables stay empty.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.llm.benchmark import benchmark_matches
@@ -35,15 +35,17 @@ def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the lowest id."""
-    groups = materialize(similar_groups(docs).where("group_key is not null"), "near-duplicates")
-    kept = groups.groupBy("group_key").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("k"), F.count("*").alias("size"))
-    others = groups.join(kept.where("size > 1"), "group_key").where(
-        ~(F.col("doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col("text_hash") == F.col("k.text_hash"))))
-    left = _without(docs, others)
-    # Rows that repeat have the same keys, and one of them stays.
-    place = F.row_number().over(Window.partitionBy("id", "text_hash").orderBy(F.lit(0)))
-    return left.withColumn("place", place).where((F.col("place") == 1) | ~F.coalesce(F.col("row.text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))).select("row.*")
+    """Keep one document of each group of near copies: the one with the lowest id; all without words stay."""
+    groups = similar_groups(docs).select("group_key", F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash").alias("k"))
+    kept = (groups.where("group_key is not null").groupBy("group_key").agg(F.min("k").alias("k"))
+            .select(F.col("k.doc_id").alias("kept_id"), F.col("k.text_hash").alias("kept_hash")))
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
+    words = F.coalesce(F.col("row.text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    one = keyed.where(words).join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash")), "left_semi")
+    # Rows that repeat an id and its text have the same key; one of them stays, whatever the order of the rows.
+    others = [F.col("row")[c] for c, kind in docs.dtypes if "map<" not in kind]
+    one = one.groupBy("id", "text_hash").agg(F.min_by("row", F.xxhash64(*others)).alias("row"))
+    return one.select("row.*").unionByName(keyed.where(~words).select("row.*"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
