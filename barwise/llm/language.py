@@ -9,10 +9,13 @@ Four kinds of evidence are multiplied, by Bayes' rule:
 - the suffix of the address and the host: the share of each language among the texts there.  Shares of a host
   are smoothed with those of its domain, those with its suffix's, and those with all texts'.
 
+Beside the learnt languages stands one more answer, "none of them", under which all runs of a text are equally
+probable.  It is weighed by the same evidence: hosts may hold many texts in unknown languages.  A row is accepted
+unless that answer is more probable than each language.
+
 Shares and declarations are counted by grouped aggregation over all rows.  A row's own text is left out of its
-host's counts.  Missing evidence (null text, declaration or address) says nothing.  A row is accepted if its text
-fits its most probable language better than chance; null and empty texts and those without known runs are
-rejected.  Rows that repeat are judged alike; an empty table gives an empty result; without labelled
+host's counts.  Missing evidence (null text, declaration or address) says nothing.  Null and empty texts and those
+without letters are rejected.  Rows that repeat are judged alike; an empty table gives an empty result; without labelled
 texts all rows are rejected and have no language.
 """
 
@@ -111,16 +114,16 @@ def normalised(scores: np.ndarray) -> np.ndarray:
 def identify_languages(rows: DataFrame, names: list[str], model: np.ndarray, keys: list[str]) -> DataFrame:
     """Judge `rows`, which have `keys` and the columns `text`, `declared` and `host`.
 
-    Returns `keys`, `language`, its `probability`, and `accepted`.
+    Returns `keys`, the most probable `language`, its `probability`, and `accepted`.
     """
     if not names:
         return rows.select(*keys, F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("probability"), F.lit(False).alias("accepted"))
-    shared, n = rows.sparkSession.sparkContext.broadcast(model), len(names)
+    # The last answer is "none of these".
+    shared, n = rows.sparkSession.sparkContext.broadcast(model), len(names) + 1
 
     @F.arrow_udf("array<double>")
     def evidence(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        """The text's log-likelihood for each language, their probabilities by the text alone, and last whether it
-        fits the best beyond chance."""
+        """The text's log-likelihood for each answer, their probabilities by the text alone, and last whether it has runs."""
         model = shared.value
         for part in texts:
             values = part.to_pylist()
@@ -128,13 +131,11 @@ def identify_languages(rows: DataFrame, names: list[str], model: np.ndarray, key
             for a in range(0, len(values), 500):
                 some = values[a:a + 500]
                 run, of = _runs(some)
-                found = np.stack([np.bincount(of, m[run], len(some)) for m in model], axis=1)
                 size = np.bincount(of, minlength=len(some))[:, None]
-                mean = found / np.maximum(size, 1)
-                fits = (mean.max(axis=1) > -math.log(BUCKETS)) & (size[:, 0] > 0)
-                text = mean * (size / (1 + size / MOST_RUNS))
+                found = np.column_stack([*[np.bincount(of, m[run], len(some)) for m in model], -math.log(BUCKETS) * size])
+                text = found / (1 + size / MOST_RUNS)
                 # Without a text there is nothing to count.
-                out.append(np.column_stack([text, normalised(text) * fits[:, None], fits]))
+                out.append(np.column_stack([text, normalised(text) * (size > 0), size > 0]))
             flat = np.concatenate(out) if out else np.zeros((0, 2 * n + 1))
             yield pa.ListArray.from_arrays(pa.array(np.arange(len(flat) + 1) * (2 * n + 1), pa.int32()), pa.array(flat.ravel()))
 
@@ -142,7 +143,7 @@ def identify_languages(rows: DataFrame, names: list[str], model: np.ndarray, key
     seen = rows.select(F.struct(*keys).alias("keys"), F.lower("declared").alias("declared"), *[c.alias(k) for c, k in zip(_levels(F.col("host")), levels)],
                        evidence(F.col("text").cast("binary")).alias("e"))
     seen = materialize(seen.select("*", F.slice("e", 1, n).alias("text"), F.slice("e", n + 1, n).alias("own"),
-                                   (F.element_at("e", -1) > 0).alias("fits")).drop("e"), "language-evidence")
+                                   (F.element_at("e", -1) > 0).alias("has_runs")).drop("e"), "language-evidence")
 
     def shares(by: list[str]) -> DataFrame:
         sums = F.array(*[F.sum(F.col("own")[i]) for i in range(n)])
@@ -163,9 +164,9 @@ def identify_languages(rows: DataFrame, names: list[str], model: np.ndarray, key
         out[there] = part.flatten().to_numpy(zero_copy_only=False).reshape(-1, n)
         return out, there[:, None]
 
-    @F.arrow_udf("language string, probability double")
+    @F.arrow_udf("language string, probability double, known boolean")
     def fused(text: pa.Array, own: pa.Array, suffix: pa.Array, domain: pa.Array, host: pa.Array, right: pa.Array) -> pa.Array:
-        """The most probable language by all evidence."""
+        """The most probable language by all evidence, and whether it is more probable than none."""
         own, prior = grid(own)[0], everywhere
         for level in (suffix, domain, host):
             counts, there = grid(level)
@@ -173,15 +174,16 @@ def identify_languages(rows: DataFrame, names: list[str], model: np.ndarray, key
             prior = np.where(there, (others + SMOOTHING * prior) / (others.sum(axis=1, keepdims=True) + SMOOTHING), prior)
         right, there = grid(right)
         p = normalised(grid(text)[0] + np.log(prior) + np.log(np.where(there, right, 1.0)))
-        best = p.argmax(axis=1)
-        return pa.StructArray.from_arrays([pa.array([names[k] for k in best], pa.string()), pa.array(p.max(axis=1))], names=["language", "probability"])
+        best, most = p[:, :-1].argmax(axis=1), p[:, :-1].max(axis=1)
+        return pa.StructArray.from_arrays([pa.array([names[k] for k in best], pa.string()), pa.array(most), pa.array(most >= p[:, -1])],
+                                          names=["language", "probability", "known"])
 
-    best = seen.select("keys", "fits", fused("text", "own", *[f"n_{x}" for x in levels], "right").alias("best"))
-    return best.select("keys.*", "best.language", "best.probability", F.col("fits").alias("accepted"))
+    best = seen.select("keys", "has_runs", fused("text", "own", *[f"n_{x}" for x in levels], "right").alias("best"))
+    return best.select("keys.*", "best.language", "best.probability", (F.col("has_runs") & F.col("best.known")).alias("accepted"))
 
 
 def shares_declared(seen: DataFrame, n: int) -> DataFrame:
-    """For each declared language, its share among texts of each of `n` languages that declare one."""
+    """For each declared language, its share among texts of each of `n` answers that declare one."""
     counts = seen.where("declared is not null").groupBy("declared").agg(*[F.sum(F.col("own")[i]).alias(f"c{i}") for i in range(n)])
     total = counts.agg(*[F.sum(f"c{i}").alias(f"t{i}") for i in range(n)], F.count("*").alias("kinds"))
     return counts.crossJoin(F.broadcast(total)).select(
