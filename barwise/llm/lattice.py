@@ -35,7 +35,8 @@ ROUNDS = 2
 FREQUENT_ONE_IN = 1 << 20
 # Candidates for `strength`, as shares of the training tokens.
 STRENGTHS = [2.0 ** k for k in range(-12, 2)]
-WORDS_AT_ONCE = 50_000
+# Bytes of words whose lattices are held at a time.  They take about 130 times as much; a longer word is handled alone.
+WORDS_BYTES = 1 << 19
 # How many words of the model's own weigh as much as the text so far.
 URN = 800.0
 
@@ -173,10 +174,8 @@ def fitted(counts: DataFrame, first: dict[str, float], rounds: int = ROUNDS) ->
             import pyarrow as pa
 
             lattice, total = Lattice(*shared.value), 0.0
-            for batch in batches:
-                for a in range(0, batch.num_rows, WORDS_AT_ONCE):
-                    part = batch.slice(a, WORDS_AT_ONCE)
-                    total = total + lattice.expected(part.column("word").to_pylist())
+            for part in chunks(batches, "word", WORDS_BYTES):
+                total = total + lattice.expected(part.column("word").to_pylist())
             if not isinstance(total, float):
                 used = np.flatnonzero(total)
                 yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["piece", "n"])
@@ -210,11 +209,9 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary_file: str, id_colu
         import pyarrow as pa
 
         lattice = Lattice(*model.value)
-        for batch in batches:
-            for a in range(0, batch.num_rows, WORDS_AT_ONCE):
-                part = batch.slice(a, WORDS_AT_ONCE)
-                p = lattice.log_probability(part.column("word").to_pylist()) / math.log(10)
-                yield pa.RecordBatch.from_arrays([part.column("word"), part.column("n"), pa.array(p)], names=["word", "n", "paths"])
+        for part in chunks(batches, "word", WORDS_BYTES):
+            p = lattice.log_probability(part.column("word").to_pylist()) / math.log(10)
+            yield from part.append_column("paths", pa.array(p)).to_batches()
 
     words = materialize(counts.mapInArrow(paths, "word binary, n long, paths double"), "word-paths")
     # Left out once, a word of count n is seen n - 1 times in the other tokens.
