@@ -310,6 +310,20 @@ def test_languages(spark):
     assert not language.identify_languages(docs, *language.learn(docs.limit(0).select("text", F.col("declared").alias("language"))), keys=["doc_id"]).where("accepted").count()
 
 
+def test_all_evidence_decides_acceptance(spark):
+    # Made-up texts.  Those of one site are all in a language that was never learnt.
+    rng = random.Random(5)
+    kinds = {"en": ["the", "with", "this", "where"], "fr": ["les", "avec", "cette", "où"], "xx": ["zqo", "qwuz", "jyxk", "vvoq"]}
+    rows = [(i, " ".join(rng.choices(kinds[k], k=20)), None if k == "xx" else k, f"{k}.example.org") for i, k in enumerate(["en", "fr", "xx"] * 60)]
+    # The same text, which tells little by itself, stands on a site in a known language and on the other one.
+    rows += [(900, "thx", "en", "en.example.org"), (901, "thx", None, "xx.example.org")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, declared string, host string")
+    model = language.learn(docs.where("declared is not null and doc_id < 900").select("text", F.col("declared").alias("language")))
+    got = {r.doc_id: r.accepted for r in language.identify_languages(docs, *model, keys=["doc_id"]).collect()}
+    assert all(got[i] == (declared is not None) for i, _, declared, _ in rows[:180])
+    assert got[900] and not got[901]
+
+
 def test_languages_with_few_texts(spark):
     # Made-up texts: 3000 in one language, and two in each of two others, one with a script of its own.
     rng = random.Random(6)
