@@ -46,7 +46,7 @@ from barwise.plans.research import model_inputs, train_models, walk_forward, wri
 from barwise.schema import FACTOR_COLUMNS, LABEL
 from barwise.session import materialize, run_dir
 from barwise.sources import store as S
-from barwise.sources.bars import bars_lookback as _lookback, trading_calendar as _calendar
+from barwise.sources.bars import bars_ingest as _ingest, bars_lookback as _lookback, trading_calendar as _calendar
 
 H = 21
 MIN_NAMES = 20
@@ -784,14 +784,7 @@ def clip_bounds_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return test.select(*KEYS, LABEL, *FACTOR_COLUMNS)
 
 
-def bars_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed vendor files read with the fixed schema, restricted to universe symbols.
-
-    Rows keep every delivered column (faults, repeats and batch ids included); cleaning and
-    deduplication are `bars_clean`'s job.
-    """
-    from barwise.functions.columns import norm_ticker
-    from barwise.functions.sizing import broadcast_if_small
+def bars_ingest(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
+    """Landed vendor files read with the fixed schema, restricted to universe symbols and a date range."""
     inp = Inputs.read(spark, data_dir)
-    feed = inp.bar_feed.withColumn("ticker", norm_ticker(F.col("ticker")))
-    return feed.join(broadcast_if_small(inp.universe()), "ticker", "left_semi")
+    return _ingest(inp.bar_feed, inp.universe(), start_date, end_date)

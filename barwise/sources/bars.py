@@ -34,6 +34,16 @@ def in_range(date_col: F.Column, start=None, end=None) -> F.Column:
     return cond
 
 
+def bars_ingest(bars: DataFrame, universe: DataFrame, start_date=None, end_date=None) -> DataFrame:
+    """Landed rows of universe symbols within an inclusive date range.
+
+    Tickers are normalised.  All delivered columns stay, and so do faulty and repeated rows, which
+    `bars_clean` sorts out.  Rows without a date stay only if there is no range.
+    """
+    feed = bars.filter(in_range(F.col("date"), start_date, end_date)).withColumn("ticker", norm_ticker(F.col("ticker")))
+    return feed.join(broadcast_if_small(universe.select("ticker")), "ticker", "left_semi")
+
+
 def latest_delivery(bars: DataFrame, keys=("ticker", "date")) -> DataFrame:
     """One row per key: the latest `fetched_at`, then the greatest `batch_id`.
 
