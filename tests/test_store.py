@@ -80,6 +80,17 @@ def test_stream_ingest_equals_batch_clean_and_survives_restart(spark, data_root)
     assert_same(again, want, KEYS, rel=0, abs_=0)
 
 
+def test_stream_ingest_reads_a_table_of_several_files(spark):
+    day = dt.datetime(2024, 1, 2)
+    bar = {"date": day.date(), "close": 10.0, "volume": 5000, "fetched_at": day, "batch_id": 1}
+    rows = [tuple({**bar, "ticker": t}.get(f.name) for f in S_SCHEMA) for t in ("AAA", "BBB", "CCC")]
+    source = f"{_fresh(spark, 'landed')}/bar_feed.parquet"
+    spark.createDataFrame(rows, S_SCHEMA).repartition(3, "ticker").write.parquet(source)
+    universe = spark.createDataFrame([("AAA",), ("BBB",), ("CCC",)], "ticker string")
+    got = stream_ingest_files(spark, source, universe, _fresh(spark, "stream"))
+    assert sorted(r["ticker"] for r in got.collect()) == ["AAA", "BBB", "CCC"]
+
+
 def test_state_versions_round_trip(spark):
     root = _fresh(spark, "state")
     values = spark.createDataFrame([(s, 1.0 / 3) for s in (1, 2, 3)], "slice int, value double")
