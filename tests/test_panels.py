@@ -1,8 +1,16 @@
-"""The one-factor history panel equals the full panel restricted to that factor."""
+"""Panels hold the same rows whichever way they are made, and Spark does no work that nobody reads."""
 
 from __future__ import annotations
 
+import datetime as dt
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from barwise.operators.factors import factor_panel
+from barwise.operators.preprocess import winsorize_impute
 from barwise.plans.panels import MOMENTUM_FACTORS, Inputs, prepared_panel, research_factor_panel
+from barwise.schema import FACTOR_COLUMNS
 from tests.compare import assert_same
 
 
@@ -12,3 +20,42 @@ def test_narrow_preparation_matches_full(spark, data_root):
     narrow = prepared_panel(research_factor_panel(clean, factors=MOMENTUM_FACTORS), MOMENTUM_FACTORS)
     cols = ["ticker", "date", "target_21d", *MOMENTUM_FACTORS]
     assert_same(narrow.select(*cols).toPandas(), full.select(*cols).toPandas(), ["ticker", "date"], rel=0, abs_=0)
+
+
+def _bars(spark, names=6, days=300):
+    """Random walks made up for the tests."""
+    moves = np.random.default_rng(5).normal(0, 0.02, (names, days))
+    rows = [(f"T{i}", dt.date(2019, 1, 1) + dt.timedelta(days=d), float(c * 1.01), float(c * 0.99), float(c), 5000 + 37 * ((i + 3) * d % 101))
+            for i, walk in enumerate(50 * np.exp(np.cumsum(moves, axis=1))) for d, c in enumerate(walk)]
+    return spark.createDataFrame(rows, "ticker string, date date, high double, low double, close double, volume long")
+
+
+def _plan(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_one_factor_needs_no_other(spark, capsys):
+    plan = _plan(research_factor_panel(_bars(spark), persist=False, factors=MOMENTUM_FACTORS), capsys)
+    assert "stddev" not in plan and "covar" not in plan and "MapInArrow" not in plan
+
+
+def test_rows_before_a_date_are_those_of_the_whole_panel(spark):
+    bars, cut = _bars(spark), "2019-10-01"
+    whole = factor_panel(bars).filter(F.col("date") < cut).toPandas()
+    assert whole["target_21d"].notna().all()
+    assert_same(factor_panel(bars, before=cut).toPandas(), whole, ["ticker", "date"], rel=0, abs_=0)
+
+
+def test_a_panel_that_comes_by_day_is_not_moved_again(spark, capsys):
+    panel = factor_panel(_bars(spark))
+    once, again = winsorize_impute(panel, grouped=True), winsorize_impute(panel)
+    assert _plan(once, capsys).count("Exchange") == _plan(again, capsys).count("Exchange") - 1
+    columns = ["ticker", "date", *FACTOR_COLUMNS]
+    assert_same(once.select(columns).toPandas(), again.select(columns).toPandas(), ["ticker", "date"], rel=0, abs_=0)
+
+
+def test_factors_at_once_equal_the_windows(spark):
+    bars = _bars(spark)
+    assert_same(factor_panel(bars, at_once=True).toPandas(), factor_panel(bars, at_once=False).toPandas(), ["ticker", "date"])
