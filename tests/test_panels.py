@@ -59,3 +59,7 @@ def test_a_panel_that_comes_by_day_is_not_moved_again(spark, capsys):
 def test_factors_at_once_equal_the_windows(spark):
     bars = _bars(spark)
     assert_same(factor_panel(bars, at_once=True).toPandas(), factor_panel(bars, at_once=False).toPandas(), ["ticker", "date"])
+
+
+def test_bars_are_moved_once_by_ticker_and_once_by_day(spark, capsys):
+    assert _plan(factor_panel(_bars(spark)), capsys).count("Exchange hashpartitioning") == 2
