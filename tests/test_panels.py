@@ -8,8 +8,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from barwise.operators.factors import factor_panel
-from barwise.operators.preprocess import winsorize_impute
-from barwise.plans.panels import MOMENTUM_FACTORS, Inputs, prepared_panel, research_factor_panel
+from barwise.operators.preprocess import clip_bounds_apply, label_outlier_trim, time_split, winsorize_by_date, winsorize_impute
+from barwise.plans.panels import MOMENTUM_FACTORS, Inputs, history_panel, model_panels, prepared_panel, research_factor_panel
 from barwise.schema import FACTOR_COLUMNS
 from tests.compare import assert_same
 
@@ -63,3 +63,19 @@ def test_factors_at_once_equal_the_windows(spark):
 
 def test_bars_are_moved_once_by_ticker_and_once_by_day(spark, capsys):
     assert _plan(factor_panel(_bars(spark)), capsys).count("Exchange hashpartitioning") == 2
+
+
+def test_training_and_test_rows_are_those_of_the_whole_panel(spark):
+    bars, cut, keys = _bars(spark), "2019-06-01", ["ticker", "date"]
+    whole = label_outlier_trim(time_split(prepared_panel(research_factor_panel(bars, persist=False), grouped=True), cut))
+    train, test, bounds = model_panels(bars, cut)
+    columns = [*keys, "target_21d", *FACTOR_COLUMNS]
+    for rows, expected in ((train, winsorize_by_date(whole.filter("split = 'train'"))), (test, clip_bounds_apply(whole.filter("split = 'test'"), bounds))):
+        assert not rows.isEmpty()
+        assert_same(rows.select(columns).toPandas(), expected.select(columns).toPandas(), keys, rel=0, abs_=0)
+
+
+def test_history_moves_its_wide_rows_once(spark, capsys):
+    plan = _plan(history_panel(_bars(spark), {}, "2019-06-01"), capsys)
+    # Returns join the bars, before there are factors to move with them.
+    assert plan.index("SortMergeJoin" if "SortMergeJoin" in plan else "HashJoin") > plan.rindex("MapInArrow")
