@@ -7,9 +7,10 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
+from barwise.functions.groups import unpacked
 from barwise.operators.factors import factor_panel
-from barwise.operators.preprocess import clip_bounds_apply, label_outlier_trim, time_split, winsorize_by_date, winsorize_impute
-from barwise.plans.panels import MOMENTUM_FACTORS, Inputs, history_panel, model_panels, prepared_panel, research_factor_panel
+from barwise.operators.preprocess import clip_bounds_apply, complete_cases, label_outlier_trim, time_split, winsorize_by_date, winsorize_impute
+from barwise.plans.panels import MOMENTUM_FACTORS, Inputs, history_panel, model_panels, prepared_panel, prepared_rows, research_factor_panel
 from barwise.schema import FACTOR_COLUMNS
 from tests.compare import assert_same
 
@@ -79,3 +80,16 @@ def test_history_moves_its_wide_rows_once(spark, capsys):
     plan = _plan(history_panel(_bars(spark), {}, "2019-06-01"), capsys)
     # Returns join the bars, before there are factors to move with them.
     assert plan.index("SortMergeJoin" if "SortMergeJoin" in plan else "HashJoin") > plan.rindex("MapInArrow")
+
+
+def test_wide_rows_are_moved_by_day_as_one_value(spark, capsys):
+    rows = prepared_rows(_bars(spark))
+    moved = _plan(rows, capsys).split("Exchange hashpartitioning(date", 1)[1]
+    assert "tech_" not in moved and set(FACTOR_COLUMNS) < set(rows.columns)
+
+
+def test_packed_rows_keep_missing_values(spark):
+    bars = _bars(spark, days=30)
+    packed = factor_panel(bars, pack=True)
+    assert_same(unpacked(packed, FACTOR_COLUMNS).toPandas(), factor_panel(bars).toPandas(), ["ticker", "date"], rel=0, abs_=0)
+    assert complete_cases(packed, FACTOR_COLUMNS).isEmpty()
