@@ -132,3 +132,11 @@ def test_extension_equals_single_run(spark):
     want = full[full["date"] >= cut].reset_index(drop=True)
     assert list(got["rebalanced_slice"]) == list(want["rebalanced_slice"])
     assert np.allclose(got["portfolio_return"], want["portfolio_return"], atol=1e-13)
+
+
+def test_returns_are_booked_once(spark, capsys):
+    book = _book(spark, _panel(n_sessions=5, thin=()), 3, 20)
+    capsys.readouterr()
+    book.slice_values.explain()
+    # Values come from one row per session and slice, not from every name held again.
+    assert "ticker" not in capsys.readouterr().out
