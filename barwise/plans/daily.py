@@ -326,20 +326,21 @@ def start_book(spark: SparkSession, clean: DataFrame, root: str, score: str = "e
 
     `score` is "ensemble", the blend of the three fitted models, or "momentum", which needs a clip bound only.
     """
-    from barwise.plans.panels import MOMENTUM_FACTORS, history_panel, model_panels
+    from barwise.plans.panels import MOMENTUM_FACTORS, history_panel, model_panels, stored_rows
     from barwise.plans.research import MOMENTUM, load_model, save_model, train_models
     from barwise.schema import FACTOR_COLUMNS
 
     if score == "ensemble":
-        factors = FACTOR_COLUMNS
+        factors, prepared = FACTOR_COLUMNS, None
         r = train_models(clean, split_date)
         save_model(spark, r.fits, r.weights, r.bounds, f"{root}/model", r.ics)
     else:
         factors = MOMENTUM_FACTORS
-        bounds = model_panels(clean, split_date, factors)[2]
+        prepared = stored_rows(clean, factors)
+        bounds = model_panels(clean, split_date, factors, prepared=prepared)[2]
         save_model(spark, [MOMENTUM], {"momentum": 1.0}, bounds, f"{root}/model")
     scorer, bounds = load_model(spark, f"{root}/model")
-    hist = history_panel(clean, bounds, history_start, factors)
+    hist = history_panel(clean, bounds, history_start, factors, prepared)
     scored = materialize(M.ensemble_score(hist, scorer, factors, keep=["daily_return"]), "history")
     book = BT.run_history_book(BT.book_setup(scored, "predicted_return", h, min_names), h)
     write_baseline(spark, final_state(book, h), book.results, weight_labels(book.weights), root)

@@ -127,7 +127,7 @@ def _count_range(df: DataFrame, start_date, end_date) -> int:
 def upsert(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge by (ticker, date): the later `fetched_at` wins, the batch on ties; no key deleted.
 
-    The merge is an aggregation over the union, so it partially combines map-side and spreads
+    The merge takes the latest delivery of the union, which thins out copies before they are moved and spreads
     a hot ticker over reducers by the full key.
     """
     s = stored.select(*BAR_COLUMNS).withColumn("batch_id", F.lit(0).cast("long"))

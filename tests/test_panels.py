@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from barwise.functions.groups import unpacked
 from barwise.operators.factors import factor_panel
 from barwise.operators.preprocess import clip_bounds_apply, complete_cases, label_outlier_trim, time_split, winsorize_by_date, winsorize_impute
-from barwise.plans.panels import MOMENTUM_FACTORS, Inputs, history_panel, model_panels, prepared_panel, prepared_rows, research_factor_panel
+from barwise.plans.panels import MOMENTUM_FACTORS, Inputs, history_panel, model_panels, prepared_panel, prepared_rows, research_factor_panel, stored_rows
 from barwise.schema import FACTOR_COLUMNS
+from barwise.sources.bars import latest_delivery
 from tests.compare import assert_same
 
 
@@ -93,3 +94,17 @@ def test_packed_rows_keep_missing_values(spark):
     packed = factor_panel(bars, pack=True)
     assert_same(unpacked(packed, FACTOR_COLUMNS).toPandas(), factor_panel(bars).toPandas(), ["ticker", "date"], rel=0, abs_=0)
     assert complete_cases(packed, FACTOR_COLUMNS).isEmpty()
+
+
+def test_history_from_stored_rows_equals_that_from_bars(spark):
+    bars, start, columns = _bars(spark), "2019-06-01", ["ticker", "date", "target_21d", "daily_return", *MOMENTUM_FACTORS]
+    from_bars = history_panel(bars, {"tech_mom_21d": (-0.1, 0.1)}, start, MOMENTUM_FACTORS)
+    stored = history_panel(bars, {"tech_mom_21d": (-0.1, 0.1)}, start, MOMENTUM_FACTORS, stored_rows(bars, MOMENTUM_FACTORS))
+    assert not stored.isEmpty()
+    assert_same(stored.select(columns).toPandas(), from_bars.select(columns).toPandas(), ["ticker", "date"], rel=0, abs_=0)
+
+
+def test_deliveries_are_thinned_out_before_they_are_moved(spark, capsys):
+    bars = _bars(spark).withColumns({"fetched_at": F.current_timestamp(), "batch_id": F.lit(1)})
+    plan = _plan(latest_delivery(bars), capsys)
+    assert "WindowGroupLimit" in plan.split("Exchange", 1)[1] and "SortAggregate" not in plan
