@@ -140,3 +140,15 @@ def test_saved_models_score_alike(spark, tmp_path):
     got = {r.ticker: r.predicted_return for r in M.ensemble_score(panel, blend, ["f", "g"]).collect()}
     # Two thirds of 1 + 2 f and a third of -g; a row that lacks a factor has no score.
     assert got == {t: pytest.approx((2 * (1 + 2 * f) - g) / 3) for t, _, f, g, _ in rows[:3]}
+
+
+def test_next_sessions_need_the_weights_once(spark, prices, weights):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    assert next_session_map(weights.mapInArrow(count, weights.schema), prices).count() == 2
+    assert read.value == weights.count()
